@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def with_sequence_ids(
     rows: DataFrame,
-    order_by: Sequence[str],
+    order_by: Sequence[str | Column],
     out: str,
     start: int | None = None,
     step: int = 1,
@@ -23,7 +23,7 @@ def with_sequence_ids(
     after_col: str | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out``: consecutive ids in ``order_by`` order (a unique key).
+    """Add ``out``: consecutive ids in ``order_by`` order (a unique key; names or sort Columns).
 
     The first id is ``start``, or one ``step`` above the largest ``after_col`` of ``after`` (the
     table the ids must continue), or 1 when that table is empty.

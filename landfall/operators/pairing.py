@@ -1,47 +1,67 @@
-"""Pair each event with the same entity's next event, without putting a whole entity in one task.
+"""Pair each row with the next row of the same entity, without putting a whole entity in one task.
 
-A plain ``lead(ts) OVER (PARTITION BY entity ORDER BY ts)`` sends all of an entity's events to one
+A plain ``lead(...) OVER (PARTITION BY entity ORDER BY ...)`` sends all of an entity's rows to one
 task, so one very active entity (a third of all rows) becomes one straggler. Here the window runs
-per (entity, time bucket); the last event of a bucket takes the first event of the entity's next
-non-empty bucket, found on a table with one row per (entity, bucket). That table is bounded by the
-time span, not by the number of events.
+per (entity, bucket), where the bucket is a coarse function of the ordering value; the last row of
+a bucket takes the first row of the entity's next non-empty bucket, found on a table with one row
+per (entity, bucket). That table is bounded by the number of buckets, not by the number of rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.temporal import minute_number
 
 
-def with_next_event(
-    events: DataFrame,
+def with_next_row(
+    rows: DataFrame,
     by: Sequence[str],
-    ts: str,
+    order: Sequence[str],
+    payload: Sequence[str],
     out: str,
-    tiebreak: Sequence[str] = (),
-    bucket_minutes: int = 60,
+    bucket: Column,
 ) -> DataFrame:
-    """Add column ``out``: the ``ts`` of the entity's next event in (ts, *tiebreak) order.
+    """Add struct ``out`` holding the ``payload`` columns of the entity's next row.
 
-    Events with equal ``ts`` follow each other in ``tiebreak`` order (NULL first). The last event
-    of an entity gets NULL.
+    Rows are ordered by ``order`` ascending, NULL first. ``bucket`` must not decrease along that
+    order (for example the first ordering column divided into ranges). The last row gets NULL.
     """
-    by = list(by)
-    order = [F.col(ts).asc()] + [F.col(c).asc_nulls_first() for c in tiebreak]
-    bucketed = events.withColumn("_bucket", F.floor(minute_number(F.col(ts)) / bucket_minutes))
-    within = Window.partitionBy(*by, "_bucket").orderBy(*order)
-    paired = bucketed.withColumn("_next", F.lead(ts).over(within))
+    by, order, payload = list(by), list(order), list(payload)
+    bucketed = rows.withColumn("_bucket", bucket)
+    within = Window.partitionBy(*by, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    paired = bucketed.withColumn("_next", F.lead(F.struct(*payload)).over(within))
 
-    firsts = bucketed.groupBy(*by, "_bucket").agg(F.min(ts).alias("_first"))
+    # First row of each bucket: the least (order..., payload...) struct, NULLs first as above.
+    firsts = bucketed.groupBy(*by, "_bucket").agg(
+        F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.struct(*payload).alias("_p"))).alias("_first")
+    )
     following = Window.partitionBy(*by).orderBy("_bucket")
-    firsts = firsts.select(*by, "_bucket", F.lead("_first").over(following).alias("_next_first"))
+    firsts = firsts.select(*by, "_bucket", F.lead(F.col("_first._p")).over(following).alias("_next_first"))
 
     return (
         paired.join(firsts, [*by, "_bucket"], "left")
         .withColumn(out, F.coalesce(F.col("_next"), F.col("_next_first")))
         .drop("_bucket", "_next", "_next_first")
     )
+
+
+def with_next_event(
+    events: DataFrame,
+    by: Sequence[str],
+    ts: str,
+    out: str,
+    tiebreak: Sequence[str] = (),
+    bucket_minutes: int = 60,
+) -> DataFrame:
+    """Add column ``out``: the ``ts`` of the entity's next event in (ts, *tiebreak) order.
+
+    Events are bucketed by ``bucket_minutes`` of ``ts``; events with equal ``ts`` follow each
+    other in ``tiebreak`` order (NULL first). The last event of an entity gets NULL.
+    """
+    bucket = F.floor(minute_number(F.col(ts)) / bucket_minutes)
+    paired = with_next_row(events, by, [ts, *tiebreak], [ts], "_next_row", bucket)
+    return paired.withColumn(out, F.col(f"_next_row.{ts}")).drop("_next_row")
