@@ -38,7 +38,8 @@ IPV6_PATTERN = _ipv6_pattern()
 
 def ipv4_number(text: Column) -> Column:
     """Integer of a valid dotted IPv4 text; NULL for anything else."""
-    parts = [F.regexp_extract(text, IPV4_PATTERN, i).try_cast("long") for i in range(1, 5)]
+    pieces = F.split(text, r"\.", 4)
+    parts = [F.get(pieces, i).try_cast("long") for i in range(4)]
     in_range = parts[0] <= 255
     for p in parts[1:]:
         in_range = in_range & (p <= 255)

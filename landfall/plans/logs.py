@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from landfall.functions.ip import block_key, ip_fields, ipv4_number
 from landfall.functions.temporal import local_wall_time, time_of_day
+from landfall.operators import computed_once
 from landfall.operators.merge import delete_rows, merge_insert, merge_update, null_key
 from landfall.operators.range_join import binned_range_join, keyed_range_join
-from landfall.operators.sizing import fits_broadcast
 from landfall.sources import game_logs as gl
 from landfall.storage import read_or_none, shared_root
 
@@ -146,7 +146,7 @@ def locate_addresses(addresses: DataFrame, ranges: DataFrame, keyed: bool) -> Da
     """
     v4 = addresses.select("ip_address", ipv4_number(F.col("ip_address")).alias("_ipv4")).filter(F.col("_ipv4").isNotNull())
     if keyed:
-        return keyed_range_join(v4.withColumn("_key", block_key(F.col("_ipv4"))), ranges,
+        return keyed_range_join(v4.withColumn("_key", block_key(F.col("_ipv4"))), ranges.filter(F.col("join_key").isNotNull()),
                                 "_ipv4", "_key", "start_ip_int", "end_ip_int", "join_key")
     return binned_range_join(v4, ranges, "_ipv4", "start_ip_int", "end_ip_int")
 
@@ -256,24 +256,16 @@ def enhance(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
     """Parsed rows with place, zone, local time, weekday and time of day (repeats kept).
 
     Rows join each range whose join_key equals their address's block key and whose bounds hold
-    the address. A lookup that passes the size check is broadcast and every row joins it in
-    place; a larger one is joined to the distinct addresses first, and the rows then join the
-    located addresses on the address text.
+    the address. The ranges are spread over address bins (see ``binned_range_join``); when the
+    spread lookup passes the size check it is broadcast and the log rows are never shuffled.
     """
     lookup = ranges.select("start_ip_int", "end_ip_int", "join_key", "city", "region", "country", "timezone").filter(
         F.col("join_key").isNotNull()
     )
     rows = parsed.filter(F.col("datetime_iso8601").isNotNull())
-    if fits_broadcast(lookup):
-        keyed = rows.withColumn("_ipv4", ipv4_number(F.col("ip_address"))).withColumn("_key", block_key(F.col("_ipv4")))
-        joined = keyed_range_join(keyed, lookup, "_ipv4", "_key", "start_ip_int", "end_ip_int", "join_key",
-                                  ranges_broadcast=True)
-    else:
-        addresses = rows.select("ip_address").distinct()
-        located = locate_addresses(addresses, lookup, keyed=True).select(
-            "ip_address", "city", "region", "country", "timezone"
-        )
-        joined = rows.join(located, "ip_address")
+    keyed = computed_once(rows, _ipv4=ipv4_number(F.col("ip_address")))
+    keyed = keyed.withColumn("_key", block_key(F.col("_ipv4")))
+    joined = keyed_range_join(keyed, lookup, "_ipv4", "_key", "start_ip_int", "end_ip_int", "join_key")
     return _enhanced_columns(joined)
 
 

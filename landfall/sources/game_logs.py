@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.json import field_text, parse_json_object
+from landfall.operators import computed_once
 from landfall.functions.temporal import parse_log_time
 
 POSITION = ["log_file_name", "log_file_row_id"]
@@ -26,8 +27,14 @@ RAW_COLUMNS = [
 
 
 def with_document(records: DataFrame, text: str = "raw_log") -> DataFrame:
-    """Add ``_doc``: the record parsed as a VARIANT object, NULL when it is not a JSON object."""
-    return records.withColumn("_doc", parse_json_object(F.col(text)))
+    """Add ``_doc``: the record parsed as a VARIANT object, NULL when it is not a JSON object.
+
+    The document comes out of a one-row generator. The optimizer pushes filters on columns
+    derived from a projection below it by repeating the column's expression in each predicate,
+    which would parse the JSON once per predicate; filters on a generator's output stay above
+    it, so each record is parsed once.
+    """
+    return computed_once(records, _doc=parse_json_object(F.col(text)))
 
 
 def typed_fields(doc: Column) -> list[Column]:
