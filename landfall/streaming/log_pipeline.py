@@ -134,6 +134,7 @@ def landed_records(spark: SparkSession, landing: str, max_files_per_batch: int |
     """Stream of log records from files landing under ``landing``, each file read whole once.
 
     Columns: log_file_name (path below ``landing``), log_file_row_id (1-based line), raw_log.
+    Blank lines are skipped but counted, so a record keeps its line number.
     """
     reader = (
         spark.readStream.format("text")
@@ -150,8 +151,8 @@ def landed_records(spark: SparkSession, landing: str, max_files_per_batch: int |
     name = F.when(path.startswith(bare_root), path.substr(F.length(bare_root) + 1, F.length(path))).otherwise(path)
     lines = F.split(F.col("value"), "\n", -1)
     exploded = files.select(name.alias("log_file_name"), F.posexplode(lines).alias("pos", "raw_log"), F.size(lines).alias("_n"))
-    # The empty text after a final line break is not a record.
-    return exploded.filter(~((F.col("pos") == F.col("_n") - 1) & (F.col("raw_log") == ""))).select(
+    # Blank lines are not records (as in JSON Lines); line numbers still count them.
+    return exploded.filter(F.col("raw_log") != "").select(
         "log_file_name", (F.col("pos") + 1).cast("long").alias("log_file_row_id"), "raw_log"
     )
 
