@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.storage import shared_root
+
 
 def with_sequence_ids(
     rows: DataFrame,
@@ -34,6 +36,7 @@ def with_sequence_ids(
         high = after.agg(F.max(after_col)).first()[0]
         first = 1 if high is None else int(high) + step
     n = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    shared_root(rows.sparkSession)
     # Range bounds come from a sample; pin the partitioning so numbering and counts agree.
     ranged = rows.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id()).checkpoint()
     ranged = ranged.withColumn(

@@ -36,7 +36,9 @@ def with_next_row(
     paired = bucketed.withColumn("_next", F.lead(F.struct(*payload)).over(within))
 
     # First row of each bucket: the least (order..., payload...) struct, NULLs first as above.
-    firsts = bucketed.groupBy(*by, "_bucket").agg(
+    # Taken from the windowed rows, which are already partitioned by (entity, bucket), so the
+    # upstream plan runs once and this aggregate needs no shuffle of its own.
+    firsts = paired.groupBy(*by, "_bucket").agg(
         F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.struct(*payload).alias("_p"))).alias("_first")
     )
     following = Window.partitionBy(*by).orderBy("_bucket")

@@ -44,8 +44,11 @@ def _enhanced(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merged_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows an insert-only merge of the enhanced logs leaves in an empty table."""
-    return logs.merged_events(_enhanced(spark, folder))
+    """The stored enhanced table: what an insert-only merge of the enhanced logs leaves in an
+    empty table. Session analytics read this table, as they read the live enhanced table, so
+    the JSON parse and IP lookup run once however many passes the analysis makes."""
+    run = run_folder(spark, "merged-events")
+    return write_table(logs.merged_events(_enhanced(spark, folder)), f"{run}/enhanced")
 
 
 def raw_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from landfall.operators import computed_once
 from landfall.operators.merge import delete_rows, merge_insert, merge_update, null_key
 from landfall.operators.range_join import binned_range_join, keyed_range_join
 from landfall.sources import game_logs as gl
-from landfall.storage import read_or_none, shared_root
+from landfall.storage import read_or_none
 
 ENHANCED_COLUMNS = [
     "ip_address",
@@ -292,9 +292,8 @@ def merge_into(source: DataFrame, target_path: str, keys: list[str], rejects_pat
         spark.createDataFrame([], source.schema).write.mode("overwrite").parquet(target_path)
         target = spark.read.parquet(target_path)
     inserts, rejects = merge_insert(source, target, keys)
-    # The new rows depend on the target, so pin them before appending to it.
-    shared_root(spark)
-    inserts = inserts.checkpoint(eager=True)
+    # The target's file list is fixed when the append is planned, so the files it adds are not
+    # read back by the anti-join, even when a task is retried.
     inserts.write.mode("append").parquet(target_path)
     if rejects_path is not None:
         rejects.write.mode("append").parquet(rejects_path)
