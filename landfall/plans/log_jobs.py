@@ -103,6 +103,11 @@ def range_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return logs.range_lookup(_parsed(spark, folder), _ranges(spark, folder))
 
 
+def lookup_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily share of current-feed rows the IP range lookup locates."""
+    return logs.lookup_coverage(_parsed(spark, folder), _ranges(spark, folder))
+
+
 def validate_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Problems found in the IP range lookup."""
     return logs.validate_ranges(_ranges(spark, folder))

@@ -213,3 +213,12 @@ UNION ALL SELECT 'enhanced', count(*) FROM enhanced"""
 DELETE_MATCHING = """
 SELECT log_file_name, log_file_row_id, file_landed_utc, raw_log FROM game_logs
 WHERE NOT contains(raw_log, 'ConsoleClient')"""
+
+LOOKUP_COVERAGE = "WITH " + _ADDR + """,
+located AS (
+  SELECT DISTINCT a.ip_address FROM addr a JOIN ip_locations r
+    ON r.join_key = a.ipv4 - a.ipv4 % 65536 AND a.ipv4 BETWEEN r.start_ip_int AND r.end_ip_int)
+SELECT CAST(p.datetime_iso8601 AS DATE) AS event_date, count(*) AS rows,
+       count(l.ip_address) AS located_rows, count(l.ip_address) / count(*) AS located_share
+FROM parsed p LEFT JOIN located l USING (ip_address)
+WHERE p.datetime_iso8601 IS NOT NULL GROUP BY 1"""

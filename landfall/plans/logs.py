@@ -336,3 +336,21 @@ def layer_tallies(records: DataFrame, ranges: DataFrame) -> DataFrame:
     return layers.unionByName(enhanced.select(F.lit("enhanced").alias("layer"), "row_count")).select(
         "layer", F.col("row_count").cast("long")
     )
+
+
+def lookup_coverage(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per UTC event date: parsed rows, rows the keyed lookup locates, and the located share.
+
+    A falling share means the IP range lookup has gone stale for new addresses. Addresses are
+    located once each (distinct addresses against the ranges), then rows are matched to the
+    located addresses with a semi-join, so overlapping ranges do not count a row twice.
+    """
+    rows = parsed.filter(F.col("datetime_iso8601").isNotNull()).withColumn("event_date", F.to_date("datetime_iso8601"))
+    addresses = rows.select("ip_address").filter(F.col("ip_address").isNotNull()).distinct()
+    located = locate_addresses(addresses, ranges.filter(F.col("join_key").isNotNull()), keyed=True).select("ip_address").distinct()
+    flagged = rows.join(located.withColumn("_located", F.lit(1)), "ip_address", "left")
+    return (
+        flagged.groupBy("event_date")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count("_located").alias("located_rows"))
+        .withColumn("located_share", F.col("located_rows") / F.col("rows"))
+    )

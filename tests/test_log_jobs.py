@@ -19,6 +19,7 @@ CASES = [
     (log_jobs.address_fields, q.ADDRESS_FIELDS, ()),
     (log_jobs.range_lookup, q.RANGE_MATCHES, ()),
     (log_jobs.validate_ranges, q.RANGE_PROBLEMS, ()),
+    (log_jobs.lookup_coverage, q.LOOKUP_COVERAGE, ()),
     (log_jobs.unlocated, q.UNLOCATED_ADDRESSES, ()),
     (log_jobs.enhanced, q.ENHANCED_EVENTS, ()),
     (log_jobs.enhanced_reload, q.ENHANCED_EVENTS, ()),
