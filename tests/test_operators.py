@@ -118,3 +118,41 @@ def test_time_parsing_and_minutes(spark):
          (dt.datetime(2025, 1, 1, 23, 59, 59), dt.datetime(2025, 1, 2, 0, 0, 0)),
          (dt.datetime(2025, 1, 1, 10, 0, 0), dt.datetime(2025, 1, 1, 10, 40, 59))], "a timestamp_ntz, b timestamp_ntz")
     assert [r.m for r in pairs.select(minutes_crossed(F.col("a"), F.col("b")).alias("m")).collect()] == [1, 1, 40]
+
+
+def test_shops_near_trails_equals_brute_force(spark):
+    import math
+
+    from landfall.plans.geo_trails import shops_near_trails
+
+    def hav(lon1, lat1, lon2, lat2):
+        p1, p2 = math.radians(lat1), math.radians(lat2)
+        a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
+        return 2 * 6371008.8 * math.asin(min(1.0, math.sqrt(a)))
+
+    rnd = random.Random(11)
+    # Made-up trails and shops: mid and high latitudes, both hemispheres, points near the radius.
+    points, shops = [], []
+    for t, (lon0, lat0) in enumerate([(-105.0, 39.7), (10.0, 78.5), (-70.0, -45.0), (0.0, 0.0)]):
+        for i in range(60):
+            points.append((i + 100 * t, f"trail {t}", lon0 + rnd.uniform(-0.05, 0.05), lat0 + rnd.uniform(-0.05, 0.05)))
+        for j in range(40):
+            shops.append((1000 * t + j, f"shop {t}-{j}", "bicycle", (lon0 + rnd.uniform(-0.08, 0.08), lat0 + rnd.uniform(-0.08, 0.08))))
+    points.append((999, "trail 0", None, 39.7))
+    shops += [(77, "no coords", "Bicycle", None), (78, "null lat", "BICYCLE", (-105.0, None)), (79, "repair", "bicycle;repair", (-105.0, 39.7))]
+    pdf = spark.createDataFrame(points, "sequence_1 long, trail_name string, latitude double, longitude double")
+    sdf = spark.createDataFrame(shops, "osm_id long, name string, shop string, coordinates struct<lon:double,lat:double>")
+    want = {}
+    for _, trail, lon, lat in points:
+        if lon is None:
+            continue
+        for oid, name, kind, c in shops:
+            if kind.lower() != "bicycle" or c is None or c[0] is None or c[1] is None:
+                continue
+            d = hav(lon, lat, c[0], c[1])
+            if d <= 1000 and d < want.get((trail, oid), (None, math.inf))[1]:
+                want[(trail, oid)] = (name, d)
+    got = {(r.trail_name, r.osm_id): (r.name, r.min_distance_m) for r in shops_near_trails(pdf, sdf).collect()}
+    assert len(want) > 20
+    assert set(got) == set(want)
+    assert all(abs(got[k][1] - want[k][1]) < 1e-6 for k in want)
