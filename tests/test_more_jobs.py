@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, against plain-Python versions built from the contracts' rules."""
+"""Jobs without reference SQL, against plain-Python versions written from the same rules."""
 
 from __future__ import annotations
 
