@@ -130,8 +130,12 @@ def positional_preview(stage: DataFrame, prefix: str = SOIL_TYPES) -> DataFrame:
 
 
 def fruit_records(stage: DataFrame) -> DataFrame:
-    """Data records of the fruit lists: '%'-separated name and id after two header records."""
-    recs = st.records(st.under(stage, FRUITS), "\n").filter((F.col("line_number") > 2) & (F.col("record") != ""))
+    """Data records of the fruit lists: '%'-separated name and id after two header records.
+
+    ``stage`` is a stage of files, or records already numbered (file_name, line_number, record).
+    """
+    recs = stage if "record" in stage.columns else st.records(st.under(stage, FRUITS), "\n")
+    recs = recs.filter((F.col("line_number") > 2) & (F.col("record") != ""))
     return recs.withColumn("_f", st.split_fields(F.col("record"), "%"))
 
 
@@ -160,6 +164,8 @@ def fruit_rows(stage: DataFrame) -> DataFrame:
 
 def fruit_files(stage: DataFrame) -> DataFrame:
     """Names of the fruit list files a load reads (what a purge removes once it commits)."""
+    if "record" in stage.columns:
+        return stage.select("file_name").distinct()
     return st.under(stage, FRUITS).select("file_name")
 
 

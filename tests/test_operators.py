@@ -156,3 +156,25 @@ def test_shops_near_trails_equals_brute_force(spark):
     assert len(want) > 20
     assert set(got) == set(want)
     assert all(abs(got[k][1] - want[k][1]) < 1e-6 for k in want)
+
+
+def test_numbered_records_across_splits(spark, tmp_path):
+    import gzip
+
+    from landfall.sources.lines import read_numbered_records
+
+    # Made-up files: one larger than the split size, one gzip, one with invalid bytes and no final LF.
+    big = "".join(f"row {i:06d} {'x' * (i % 50)}\n" for i in range(40000)).encode()
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "big.txt").write_bytes(big)
+    (tmp_path / "a" / "small.txt.gz").write_bytes(gzip.compress(b"h1\nh2\nKiwi%18\n"))
+    (tmp_path / "bad.txt").write_bytes(b"ok\nKiw\xff%18\nlast")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = read_numbered_records(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = [("a/big.txt", i + 1, line) for i, line in enumerate(big.decode().split("\n")[:-1])]
+    want += [("a/small.txt.gz", 1, "h1"), ("a/small.txt.gz", 2, "h2"), ("a/small.txt.gz", 3, "Kiwi%18")]
+    want += [("bad.txt", 1, "ok"), ("bad.txt", 2, "Kiw�%18"), ("bad.txt", 3, "last")]
+    assert sorted(tuple(r) for r in got) == sorted(want)
