@@ -55,3 +55,31 @@ def with_sequence_ids(
     return numbered.withColumn(
         out, F.lit(first).cast("long") + (F.col("_off") + F.col("_n") - 1) * step
     ).drop("_part", "_n", "_off")
+
+
+class Sequence:
+    """A stored counter: the next id to hand out, kept beside the table it numbers.
+
+    The next value only grows, so ids are never reused even after the rows holding the largest
+    ids are deleted.
+    """
+
+    def __init__(self, spark, path: str, start: int = 1, step: int = 1):
+        self.spark, self.path, self.start, self.step = spark, path, start, step
+
+    def next_value(self, table: DataFrame | None = None, key: str | None = None) -> int:
+        """The next id: at least the stored value and above every ``key`` already in ``table``."""
+        from landfall.storage import read_or_none
+
+        stored = read_or_none(self.spark, self.path)
+        nxt = self.start if stored is None else int(stored.first()["next_value"])
+        if table is not None:
+            high = table.agg(F.max(key)).first()[0]
+            if high is not None:
+                nxt = max(nxt, int(high) + self.step)
+        return nxt
+
+    def advance(self, used: int, first: int) -> None:
+        """Record that ``used`` ids starting at ``first`` were handed out."""
+        value = first + used * self.step
+        self.spark.createDataFrame([(value,)], "next_value long").write.mode("overwrite").parquet(self.path)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.sql_functions import register_distance_to_point, register_sum_of_three
+from landfall.operators.keys import Sequence
 from landfall.plans import geo_trails, orders, shop, stage_loads
 from landfall.plans.stage_jobs import landed
 from landfall.storage import read_table, replace_table, run_folder, write_table
@@ -48,10 +49,13 @@ def order_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Append accepted orders to a copy of the order table; return the appended orders."""
     run = run_folder(spark, "order-intake")
     table = write_table(_t(spark, folder, "smoothie_orders"), f"{run}/orders")
-    new, rejected = orders.intake(_t(spark, folder, "order_picks"), _t(spark, folder, "fruit_options"), table)
+    sequence = Sequence(spark, f"{run}/order_sequence")
+    first = sequence.next_value(table, "order_uid")
+    new, rejected = orders.intake(_t(spark, folder, "order_picks"), _t(spark, folder, "fruit_options"), table, first)
     new = new.checkpoint(eager=True)
     rejected.write.mode("overwrite").parquet(f"{run}/rejected")
     new.drop("order_ref").write.mode("append").parquet(f"{run}/orders")
+    sequence.advance(new.count(), first)
     return new
 
 

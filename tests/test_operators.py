@@ -178,3 +178,15 @@ def test_numbered_records_across_splits(spark, tmp_path):
     want += [("a/small.txt.gz", 1, "h1"), ("a/small.txt.gz", 2, "h2"), ("a/small.txt.gz", 3, "Kiwi%18")]
     want += [("bad.txt", 1, "ok"), ("bad.txt", 2, "Kiw�%18"), ("bad.txt", 3, "last")]
     assert sorted(tuple(r) for r in got) == sorted(want)
+
+
+def test_sequence_never_reuses_ids(spark, tmp_path):
+    from landfall.operators.keys import Sequence
+
+    seq = Sequence(spark, str(tmp_path / "seq"))
+    table = spark.createDataFrame([(5,), (9,)], "uid long")
+    first = seq.next_value(table, "uid")
+    assert first == 10
+    seq.advance(3, first)
+    shrunk = spark.createDataFrame([(5,)], "uid long")  # the rows with the top ids were deleted
+    assert seq.next_value(shrunk, "uid") == 13
