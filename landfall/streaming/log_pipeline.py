@@ -14,7 +14,7 @@ Layout under the pipeline folder::
     enhanced/event_date=D/merge_id=M/  rows inserted by merge batch M
     rejects/merge_id=M/        merge source rows with a NULL key part
     consumed/merge_id=M/       raw batch ids merge batch M consumed
-    sessions/gamer_bucket=B/   session rows of the gamers hashed to bucket B
+    sessions/gamer_bucket=B/   one session row per event of the gamers hashed to bucket B
     heatgrid/gamer_bucket=B/   heat-grid counts of those gamers
     _progress/ingest, _progress/merge   streaming checkpoints
 
@@ -69,9 +69,9 @@ ENHANCED_SCHEMA = T.StructType(
     ]
 )
 
-# Gamers are hashed into this many buckets; a merge batch recomputes the sessions of the buckets
-# its new rows touch.
-SESSION_BUCKETS = 64
+# Gamers are hashed into this many buckets; a merge batch re-pairs the events of the buckets its
+# new rows touch, reading only those partitions of the session table.
+SESSION_BUCKETS = 256
 
 
 @dataclass(frozen=True)
@@ -235,7 +235,8 @@ def merge_batch(batch: DataFrame, merge_id: int, p: Pipeline, ranges: DataFrame,
         )
         _write_partition(source.filter(null_key(keys)), f"{p.rejects}/merge_id={merge_id}")
         if keep_sessions:
-            refresh_sessions(spark, p, inserts.select(_gamer_bucket(F.col("gamer_name")).alias("gamer_bucket")))
+            refresh_sessions(spark, p, spark.read.schema(ENHANCED_SCHEMA).parquet(p.enhanced).filter(
+                F.col("merge_id") == merge_id), merge_id)
         _write_partition(consumed, f"{p.consumed}/merge_id={merge_id}")
         source.unpersist()
     finally:
@@ -243,38 +244,63 @@ def merge_batch(batch: DataFrame, merge_id: int, p: Pipeline, ranges: DataFrame,
 
 
 
-def refresh_sessions(spark: SparkSession, p: Pipeline, touched: DataFrame) -> None:
-    """Recompute session rows and heat-grid counts of the gamer buckets that got new rows.
+SESSION_SCHEMA = T.StructType(
+    [
+        T.StructField("gamer_name", T.StringType()),
+        T.StructField("login", T.TimestampNTZType()),
+        T.StructField("logout", T.TimestampNTZType()),
+        T.StructField("game_session_length", T.LongType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("tod_name", T.StringType()),
+        T.StructField("merge_id", T.LongType()),
+        T.StructField("gamer_bucket", T.IntegerType()),
+    ]
+)
+
 
-    A late event re-pairs its neighbours, so the whole bucket is recomputed from the enhanced
-    table and its partition replaced.
+def refresh_sessions(spark: SparkSession, p: Pipeline, inserted: DataFrame, merge_id: int) -> None:
+    """Re-pair the events of the gamer buckets that got new rows, and their heat-grid counts.
+
+    The session table holds one row per event (its login) and is partitioned by gamer bucket, so
+    a batch reads only the partitions of the buckets it touches, adds its new events, pairs them
+    again (a late event re-pairs its neighbours) and replaces those partitions. Rows this same
+    batch added before a replay are dropped first, so a replay changes nothing.
     """
-    buckets = [r[0] for r in touched.distinct().collect()]
-    if not buckets:
-        return
-    events = (
-        _enhanced_target(spark, p)
-        .withColumn("gamer_bucket", _gamer_bucket(F.col("gamer_name")))
-        .filter(F.col("gamer_bucket").isin(buckets))
-        .drop("event_date", "merge_id")
-    )
-    paired = sessions.paired_sessions(events).cache()
+    new_events = inserted.select(
+        "gamer_name", F.col("game_event_ltz"), "country", "city", "tod_name",
+        F.lit(merge_id).cast("long").alias("merge_id"), _gamer_bucket(F.col("gamer_name")).alias("gamer_bucket"),
+    ).cache()
     try:
+        buckets = [r[0] for r in new_events.select("gamer_bucket").distinct().collect()]
+        if not buckets:
+            return
+        known = read_or_none(spark, p.sessions)
+        events = new_events
+        if known is not None:
+            old = (
+                spark.read.schema(SESSION_SCHEMA).parquet(p.sessions)
+                .filter(F.col("gamer_bucket").isin(buckets) & (F.col("merge_id") != merge_id))
+                .select("gamer_name", F.col("login").alias("game_event_ltz"), "country", "city", "tod_name",
+                        "merge_id", "gamer_bucket")
+            )
+            events = old.unionByName(new_events)
+        paired = sessions.paired_sessions(events).checkpoint(eager=True)
         (
-            paired.select("gamer_bucket", "gamer_name", "login", "logout", "game_session_length")
+            paired.select(*[f.name for f in SESSION_SCHEMA.fields])
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("gamer_bucket").parquet(p.sessions)
         )
         closed = paired.filter(F.col("logout").isNotNull())
-        counts = closed.groupBy("gamer_bucket", session_band(F.col("game_session_length")).alias("session_length"), "tod_name").agg(
-            F.count(F.lit(1)).alias("sessions"), F.sum("game_session_length").cast("long").alias("total_minutes")
-        )
+        counts = closed.groupBy(
+            "gamer_bucket", session_band(F.col("game_session_length")).alias("session_length"), "tod_name"
+        ).agg(F.count(F.lit(1)).alias("sessions"), F.sum("game_session_length").cast("long").alias("total_minutes"))
         (
             counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("gamer_bucket").parquet(p.heatgrid)
         )
     finally:
-        paired.unpersist()
+        new_events.unpersist()
 
 
 def ensure_raw_table(spark: SparkSession, p: Pipeline) -> None:
