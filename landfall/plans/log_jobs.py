@@ -39,6 +39,12 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
     return gl.parsed_rows(_records(spark, folder))
 
 
+def _stored_parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """The parsed current-feed layer written once, for jobs that read it along several branches."""
+    run = run_folder(spark, "parsed")
+    return write_table(_parsed(spark, folder), f"{run}/parsed")
+
+
 def _enhanced(spark: SparkSession, folder: str) -> DataFrame:
     return logs.enhance(_parsed(spark, folder), _ranges(spark, folder))
 
@@ -105,7 +111,7 @@ def range_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Daily share of current-feed rows the IP range lookup locates."""
-    return logs.lookup_coverage(_parsed(spark, folder), _ranges(spark, folder))
+    return logs.lookup_coverage(_stored_parsed(spark, folder), _ranges(spark, folder))
 
 
 def validate_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +121,7 @@ def validate_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 def unlocated(spark: SparkSession, folder: str) -> DataFrame:
     """Logged addresses that cannot be placed, with the reason."""
-    return logs.unlocated(_parsed(spark, folder), _ranges(spark, folder))
+    return logs.unlocated(_stored_parsed(spark, folder), _ranges(spark, folder))
 
 
 def enhanced(spark: SparkSession, folder: str) -> DataFrame:
