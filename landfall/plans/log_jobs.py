@@ -139,7 +139,8 @@ def enhanced_reload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merged_table(spark: SparkSession, folder: str, run: str) -> DataFrame:
-    source = _enhanced(spark, folder)
+    # The source is the stored enhanced table, so each merge run reads it instead of parsing again.
+    source = write_table(_enhanced(spark, folder), f"{run}/source")
     target = f"{run}/enhanced"
     logs.merge_into(source, target, logs.MERGE_KEY, f"{run}/rejects")
     return logs.merge_into(source, target, logs.MERGE_KEY, f"{run}/rejects")
