@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from landfall.functions.geo import EARTH_RADIUS_M
 
 SUM_OF_THREE = "sum_of_three"
+NORMALIZE_CASE = "normalize_case"
 DISTANCE_FROM_PAIR = "distance_to_cafe"
 DISTANCE_FROM_POINT = "distance_to_cafe_point"
 
@@ -33,6 +34,15 @@ def register_sum_of_three(spark: SparkSession) -> str:
     return SUM_OF_THREE
 
 
+def register_normalize_case(spark: SparkSession) -> str:
+    """Register ``normalize_case(text)``: each space-separated word capitalized, the rest lower-cased."""
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {NORMALIZE_CASE}(input_text STRING) "
+        "RETURNS STRING RETURN initcap(input_text)"
+    )
+    return NORMALIZE_CASE
+
+
 def register_distance_to_point(spark: SparkSession, lon0: float, lat0: float) -> tuple[str, str]:
     """Register meters from a fixed origin, callable with (lon, lat) or with a point struct."""
     spark.sql(

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.sql_functions import register_distance_to_point, register_sum_of_three
+from landfall.functions.sql_functions import (
+    register_distance_to_point,
+    register_normalize_case,
+    register_sum_of_three,
+)
 from landfall.operators.keys import Sequence
 from landfall.plans import geo_trails, orders, shop, stage_loads
 from landfall.plans.stage_jobs import landed
@@ -91,9 +95,9 @@ def orders_conform_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def name_initcap(spark: SparkSession, folder: str) -> DataFrame:
-    return _t(spark, folder, "smoothie_orders").select(
-        "order_uid", "name_on_order", orders.initcap_words(F.col("name_on_order")).alias("name_initcap")
-    )
+    """Names on orders in normalized case, through the registered SQL function."""
+    fn = register_normalize_case(spark)
+    return _t(spark, folder, "smoothie_orders").selectExpr("order_uid", "name_on_order", f"{fn}(name_on_order) AS name_initcap")
 
 
 # ---------------------------------------------------------------- shared tables

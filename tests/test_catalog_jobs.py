@@ -65,6 +65,21 @@ def test_initcap(spark, folder):
     assert got == {1: "Why Are You Like This?", 2: None, 3: "  Élan  École"}
 
 
+def test_name_initcap_job(spark, folder):
+    import pyarrow.parquet as pq2
+
+    rows = {r.order_uid: r.name_initcap for r in catalog_jobs.name_initcap(spark, folder).collect()}
+
+    def cap(text):
+        if text is None:
+            return None
+        return " ".join(w[:1].upper() + w[1:].lower() for w in text.split(" "))
+
+    want = {o["order_uid"]: cap(o["name_on_order"]) for o in pq2.read_table(f"{folder}/smoothie_orders.parquet").to_pylist()}
+    assert rows == want
+    assert spark.sql("SELECT normalize_case('wHy ArE yOu LIkE tHiS?') AS t").first().t == "Why Are You Like This?"
+
+
 def _hav(lon1, lat1, lon2, lat2):
     p1, p2 = math.radians(lat1), math.radians(lat2)
     a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin((math.radians(lon2) - math.radians(lon1)) / 2) ** 2

@@ -190,3 +190,12 @@ def test_sequence_never_reuses_ids(spark, tmp_path):
     seq.advance(3, first)
     shrunk = spark.createDataFrame([(5,)], "uid long")  # the rows with the top ids were deleted
     assert seq.next_value(shrunk, "uid") == 13
+
+
+def test_update_rows(spark):
+    from landfall.operators.merge import update_rows
+
+    t = spark.createDataFrame([(1, False, "a"), (2, None, "b"), (3, True, "c")], "k long, filled boolean, v string")
+    out = update_rows(t, {"v": F.lit("x")}, where=F.col("filled") == F.lit(False))
+    assert sorted(tuple(r) for r in out.collect()) == [(1, False, "x"), (2, None, "b"), (3, True, "c")]
+    assert {r.v for r in update_rows(t, {"v": F.lit("y")}).collect()} == {"y"}
