@@ -50,6 +50,11 @@ def as_utc_ntz(instant: Column) -> Column:
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
 
 
+def utc_ntz_as_instant(utc_ntz: Column) -> Column:
+    """The instant of a zoneless UTC wall time, whatever the session time zone."""
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), utc_ntz).cast("timestamp")
+
+
 def minute_number(ts_ntz: Column) -> Column:
     """Whole minutes from 1970-01-01 00:00 to ``ts_ntz`` truncated to the minute."""
     days = F.datediff(F.to_date(ts_ntz), F.lit("1970-01-01").cast("date")).cast("long")

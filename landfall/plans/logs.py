@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.ip import block_key, ip_fields, ipv4_number
-from landfall.functions.temporal import local_wall_time, time_of_day
+from landfall.functions.temporal import local_wall_time, time_of_day, utc_ntz_as_instant
 from landfall.operators import computed_once
 from landfall.operators.merge import delete_rows, merge_insert, merge_update, null_key
 from landfall.operators.range_join import binned_range_join, keyed_range_join
@@ -109,7 +109,7 @@ def late_arrivals(records: DataFrame, threshold_hours: int = 24) -> DataFrame:
     docs = gl.with_document(records.dropDuplicates(gl.POSITION)).filter(F.col("_doc").isNotNull())
     typed = docs.select("log_file_name", F.col("log_file_row_id").cast("long").alias("log_file_row_id"),
                         "file_landed_utc", *gl.typed_fields(F.col("_doc")))
-    event_us = F.unix_micros(F.to_utc_timestamp(F.col("datetime_iso8601").cast("timestamp"), F.current_timezone()))
+    event_us = F.unix_micros(utc_ntz_as_instant(F.col("datetime_iso8601")))
     late_us = F.unix_micros(F.col("file_landed_utc")) - event_us
     return (
         typed.filter(F.col("datetime_iso8601").isNotNull())
