@@ -15,7 +15,7 @@ from landfall.operators import computed_once
 from landfall.operators.merge import delete_rows, merge_insert, merge_update, null_key
 from landfall.operators.range_join import binned_range_join, keyed_range_join
 from landfall.sources import game_logs as gl
-from landfall.storage import read_or_none
+from landfall.storage import read_or_none, shared_root
 
 ENHANCED_COLUMNS = [
     "ip_address",
@@ -51,21 +51,21 @@ def raw_load(records: DataFrame, raw_dir: str, quarantine_dir: str) -> DataFrame
     if seen:
         loaded = seen[0] if len(seen) == 1 else seen[0].unionByName(seen[1])
         new = records.join(loaded.distinct(), "log_file_name", "left_anti")
-    new = gl.with_document(new.dropDuplicates(gl.POSITION)).cache()
-    try:
-        (
-            new.filter(F.col("_doc").isNotNull())
-            .select("log_file_name", F.col("log_file_row_id").cast("long").alias("log_file_row_id"),
-                    gl.load_time().alias("load_ltz"), *gl.typed_fields(F.col("_doc")))
-            .write.mode("append").parquet(raw_dir)
-        )
-        (
-            new.filter(F.col("_doc").isNull())
-            .select("log_file_name", "log_file_row_id", "file_landed_utc", "raw_log", F.lit("not_json").alias("reason"))
-            .write.mode("append").parquet(quarantine_dir)
-        )
-    finally:
-        new.unpersist()
+    # Pinned by a checkpoint, not a cache: Spark refreshes cached plans that read a path it has
+    # just written, which would recompute the new files against the grown raw table.
+    shared_root(spark)
+    new = gl.with_document(new.dropDuplicates(gl.POSITION)).checkpoint(eager=True)
+    (
+        new.filter(F.col("_doc").isNotNull())
+        .select("log_file_name", F.col("log_file_row_id").cast("long").alias("log_file_row_id"),
+                gl.load_time().alias("load_ltz"), *gl.typed_fields(F.col("_doc")))
+        .write.mode("append").parquet(raw_dir)
+    )
+    (
+        new.filter(F.col("_doc").isNull())
+        .select("log_file_name", "log_file_row_id", "file_landed_utc", "raw_log", F.lit("not_json").alias("reason"))
+        .write.mode("append").parquet(quarantine_dir)
+    )
     return spark.read.parquet(raw_dir).select(*gl.RAW_COLUMNS)
 
 

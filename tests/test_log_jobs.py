@@ -40,3 +40,19 @@ CASES = [
 @pytest.mark.parametrize("job,sql,ignore", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference(spark, folder, job, sql, ignore):
     assert_same_rows(job(spark, folder), folder, sql, ignore)
+
+
+def test_raw_load_rerun_skips_loaded_files(spark, folder, tmp_path):
+    from pyspark.sql import functions as F
+
+    from landfall.plans import logs
+
+    records = spark.read.parquet(f"{folder}/game_logs.parquet")
+    raw, quarantine = str(tmp_path / "raw"), str(tmp_path / "quarantine")
+    some = records.filter(F.col("log_file_name") < "pipeline/2025_02")
+    first = logs.raw_load(some, raw, quarantine).count()
+    assert logs.raw_load(some, raw, quarantine).count() == first
+    total = logs.raw_load(records, raw, quarantine).count()
+    assert total == log_jobs.raw_load(spark, folder).count()
+    not_json = spark.read.parquet(quarantine).select("log_file_name", "log_file_row_id").distinct().count()
+    assert not_json == log_jobs.quarantine(spark, folder).filter(F.col("reason") == "not_json").count()
