@@ -45,7 +45,8 @@ def _stored_parsed(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(_parsed(spark, folder), f"{run}/parsed")
 
 
-def _enhanced(spark: SparkSession, folder: str) -> DataFrame:
+def enhanced_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Enhanced log rows computed from the tables, not yet stored."""
     return logs.enhance(_parsed(spark, folder), _ranges(spark, folder))
 
 
@@ -54,7 +55,7 @@ def merged_events(spark: SparkSession, folder: str) -> DataFrame:
     empty table. Session analytics read this table, as they read the live enhanced table, so
     the JSON parse and IP lookup run once however many passes the analysis makes."""
     run = run_folder(spark, "merged-events")
-    return write_table(logs.merged_events(_enhanced(spark, folder)), f"{run}/enhanced")
+    return write_table(logs.merged_events(enhanced_rows(spark, folder)), f"{run}/enhanced")
 
 
 def raw_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,20 +128,20 @@ def unlocated(spark: SparkSession, folder: str) -> DataFrame:
 def enhanced(spark: SparkSession, folder: str) -> DataFrame:
     """Write the enhanced table, replacing its contents, and return it."""
     run = run_folder(spark, "enhanced")
-    return write_table(_enhanced(spark, folder), f"{run}/enhanced").select(*logs.ENHANCED_COLUMNS)
+    return write_table(enhanced_rows(spark, folder), f"{run}/enhanced").select(*logs.ENHANCED_COLUMNS)
 
 
 def enhanced_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Empty the enhanced table, keep its schema and refill it (twice: the same rows)."""
     run = run_folder(spark, "enhanced-reload")
-    source = _enhanced(spark, folder)
+    source = enhanced_rows(spark, folder)
     logs.reload_table(source, f"{run}/enhanced")
     return logs.reload_table(source, f"{run}/enhanced").select(*logs.ENHANCED_COLUMNS)
 
 
 def _merged_table(spark: SparkSession, folder: str, run: str) -> DataFrame:
     # The source is the stored enhanced table, so each merge run reads it instead of parsing again.
-    source = write_table(_enhanced(spark, folder), f"{run}/source")
+    source = write_table(enhanced_rows(spark, folder), f"{run}/source")
     target = f"{run}/enhanced"
     logs.merge_into(source, target, logs.MERGE_KEY, f"{run}/rejects")
     return logs.merge_into(source, target, logs.MERGE_KEY, f"{run}/rejects")
