@@ -82,8 +82,3 @@ def session_band(minutes: Column) -> Column:
         cond = minutes >= low if nxt[0] is None else minutes < nxt[0]
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
     return expr
-
-
-def ntz_text(ts_ntz: Column) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' plus the fraction without trailing zeros, zone-free."""
-    return ts_ntz.cast("string")

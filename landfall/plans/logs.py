@@ -55,17 +55,8 @@ def raw_load(records: DataFrame, raw_dir: str, quarantine_dir: str) -> DataFrame
     # just written, which would recompute the new files against the grown raw table.
     shared_root(spark)
     new = gl.with_document(new.dropDuplicates(gl.POSITION)).checkpoint(eager=True)
-    (
-        new.filter(F.col("_doc").isNotNull())
-        .select("log_file_name", F.col("log_file_row_id").cast("long").alias("log_file_row_id"),
-                gl.load_time().alias("load_ltz"), *gl.typed_fields(F.col("_doc")))
-        .write.mode("append").parquet(raw_dir)
-    )
-    (
-        new.filter(F.col("_doc").isNull())
-        .select("log_file_name", "log_file_row_id", "file_landed_utc", "raw_log", F.lit("not_json").alias("reason"))
-        .write.mode("append").parquet(quarantine_dir)
-    )
+    gl.raw_table_rows(new).write.mode("append").parquet(raw_dir)
+    gl.quarantine_rows(new, ("file_landed_utc",)).write.mode("append").parquet(quarantine_dir)
     return spark.read.parquet(raw_dir).select(*gl.RAW_COLUMNS)
 
 

@@ -52,9 +52,8 @@ def load_time() -> Column:
     return F.date_trunc("second", F.current_timestamp())
 
 
-def raw_rows(records: DataFrame, loaded_at: Column | None = None) -> DataFrame:
-    """Typed raw-table rows: one per distinct file position whose record is a JSON object."""
-    docs = with_document(records.dropDuplicates(POSITION))
+def raw_table_rows(docs: DataFrame, loaded_at: Column | None = None) -> DataFrame:
+    """Raw-table rows of parsed records (``with_document`` output) that are JSON objects."""
     return docs.filter(F.col("_doc").isNotNull()).select(
         "log_file_name",
         F.col("log_file_row_id").cast("long").alias("log_file_row_id"),
@@ -63,11 +62,10 @@ def raw_rows(records: DataFrame, loaded_at: Column | None = None) -> DataFrame:
     )
 
 
-def not_json_rows(records: DataFrame) -> DataFrame:
-    """Distinct file positions whose record is not a JSON object (the load's quarantine)."""
-    docs = with_document(records.dropDuplicates(POSITION))
+def quarantine_rows(docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed records that are not JSON objects, with their position and text."""
     return docs.filter(F.col("_doc").isNull()).select(
-        "log_file_name", "log_file_row_id", "file_landed_utc", "raw_log", F.lit("not_json").alias("reason")
+        "log_file_name", "log_file_row_id", *extra, "raw_log", F.lit("not_json").alias("reason")
     )
 
 

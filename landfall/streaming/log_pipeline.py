@@ -162,12 +162,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, p: Pipeline) -> None:
     loaded_at = gl.load_time()
     docs = gl.with_document(batch.dropDuplicates(gl.POSITION)).cache()
     try:
-        raw = docs.filter(F.col("_doc").isNotNull()).select(
-            "log_file_name", "log_file_row_id", loaded_at.alias("load_ltz"), *gl.typed_fields(F.col("_doc"))
-        )
-        _write_partition(raw, f"{p.raw}/batch_id={batch_id}")
-        bad = docs.filter(F.col("_doc").isNull()).select("log_file_name", "log_file_row_id", "raw_log")
-        _write_partition(bad, f"{p.quarantine}/batch_id={batch_id}")
+        _write_partition(gl.raw_table_rows(docs, loaded_at), f"{p.raw}/batch_id={batch_id}")
+        _write_partition(gl.quarantine_rows(docs), f"{p.quarantine}/batch_id={batch_id}")
         files = docs.select("log_file_name").distinct().withColumn("load_ltz", loaded_at)
         _write_partition(files, f"{p.loaded_files}/batch_id={batch_id}")
     finally:
