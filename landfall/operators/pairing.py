@@ -31,23 +31,23 @@ def with_next_row(
     order (for example the first ordering column divided into ranges). The last row gets NULL.
     """
     by, order, payload = list(by), list(order), list(payload)
-    bucketed = rows.withColumn("_bucket", bucket)
-    within = Window.partitionBy(*by, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    paired = bucketed.withColumn("_next", F.lead(F.struct(*payload)).over(within))
+    bucketed = rows.withColumn("_pair_bucket", bucket)
+    within = Window.partitionBy(*by, "_pair_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    paired = bucketed.withColumn("_pair_next", F.lead(F.struct(*payload)).over(within))
 
     # First row of each bucket: the least (order..., payload...) struct, NULLs first as above.
     # Taken from the windowed rows, which are already partitioned by (entity, bucket), so the
     # upstream plan runs once and this aggregate needs no shuffle of its own.
-    firsts = paired.groupBy(*by, "_bucket").agg(
-        F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.struct(*payload).alias("_p"))).alias("_first")
+    firsts = paired.groupBy(*by, "_pair_bucket").agg(
+        F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.struct(*payload).alias("_p"))).alias("_pair_first")
     )
-    following = Window.partitionBy(*by).orderBy("_bucket")
-    firsts = firsts.select(*by, "_bucket", F.lead(F.col("_first._p")).over(following).alias("_next_first"))
+    following = Window.partitionBy(*by).orderBy("_pair_bucket")
+    firsts = firsts.select(*by, "_pair_bucket", F.lead(F.col("_pair_first._p")).over(following).alias("_pair_after"))
 
     return (
-        paired.join(firsts, [*by, "_bucket"], "left")
-        .withColumn(out, F.coalesce(F.col("_next"), F.col("_next_first")))
-        .drop("_bucket", "_next", "_next_first")
+        paired.join(firsts, [*by, "_pair_bucket"], "left")
+        .withColumn(out, F.coalesce(F.col("_pair_next"), F.col("_pair_after")))
+        .drop("_pair_bucket", "_pair_next", "_pair_after")
     )
 
 

@@ -210,6 +210,11 @@ def sessions_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.by_weekday(merged_events(spark, folder))
 
 
+def unclosed_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gamer, logins never followed by a logoff."""
+    return sessions.unclosed_logins(merged_events(spark, folder))
+
+
 def distinct_gamers_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct gamers per country and UTC day."""
     return sessions.distinct_gamers_approx(merged_events(spark, folder))

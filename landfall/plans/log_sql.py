@@ -222,3 +222,14 @@ SELECT CAST(p.datetime_iso8601 AS DATE) AS event_date, count(*) AS rows,
        count(l.ip_address) AS located_rows, count(l.ip_address) / count(*) AS located_share
 FROM parsed p LEFT JOIN located l USING (ip_address)
 WHERE p.datetime_iso8601 IS NOT NULL GROUP BY 1"""
+
+UNCLOSED_LOGINS = "WITH " + _MERGED + """,
+nxt AS (
+  SELECT gamer_name, game_event_name,
+         lead(game_event_name) OVER (PARTITION BY gamer_name
+                                     ORDER BY game_event_ltz, country NULLS FIRST, city NULLS FIRST,
+                                              game_event_name NULLS FIRST) AS next_name
+  FROM merged)
+SELECT gamer_name, count(*) FILTER (WHERE game_event_name = 'login') AS logins,
+       count(*) FILTER (WHERE game_event_name = 'login' AND coalesce(next_name = 'logoff', false) = false) AS unclosed_logins
+FROM nxt GROUP BY 1 HAVING count(*) FILTER (WHERE game_event_name = 'login') > 0"""

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.temporal import minutes_crossed, session_band
-from landfall.operators.pairing import with_next_event
+from landfall.functions.temporal import minute_number, minutes_crossed, session_band
+from landfall.operators.pairing import with_next_event, with_next_row
 
 # Within equal local times, events follow each other by place so each pairing is fixed.
 TIE_ORDER = ["country", "city"]
@@ -136,3 +136,21 @@ def distinct_gamers_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     return events.groupBy("country", F.to_date("game_event_utc").alias("event_date")).agg(
         F.approx_count_distinct("gamer_name", rsd).cast("double").alias("gamers_approx")
     )
+
+
+def unclosed_logins(events: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+    """Per gamer: logins, and logins whose next event is not a logoff (or that have none).
+
+    Event names compare exactly ('LOGIN' is not a login). Pairing follows session_lengths; events
+    at the same time and place follow each other by name, so the next event is always defined.
+    """
+    bucket = F.floor(minute_number(F.col("game_event_ltz")) / bucket_minutes)
+    order = ["game_event_ltz", *TIE_ORDER, "game_event_name"]
+    paired = with_next_row(events, ["gamer_name"], order, ["game_event_name"], "_next", bucket)
+    is_login = F.col("game_event_name") == "login"
+    unclosed = is_login & ~F.coalesce(F.col("_next.game_event_name") == "logoff", F.lit(False))
+    return (
+        paired.groupBy("gamer_name")
+        .agg(F.count(F.when(is_login, F.lit(1))).alias("logins"), F.count(F.when(unclosed, F.lit(1))).alias("unclosed_logins"))
+        .filter(F.col("logins") > 0)
+    )

@@ -32,6 +32,7 @@ CASES = [
     (log_jobs.minutes_by_country, q.MINUTES_BY_COUNTRY, ()),
     (log_jobs.sessions_by_weekday, q.SESSIONS_BY_WEEKDAY, ()),
     (log_jobs.gamer_event_times, q.EVENT_TIMES, ()),
+    (log_jobs.unclosed_logins, q.UNCLOSED_LOGINS, ()),
     (log_jobs.gamer_daily_activity, q.DAILY_ACTIVITY, ()),
     (log_jobs.distinct_gamers_approx, q.GAMERS_PER_COUNTRY_DAY, ()),
 ]
