@@ -14,6 +14,7 @@ from landfall.functions.temporal import local_wall_time, time_of_day, utc_ntz_as
 from landfall.operators import computed_once
 from landfall.operators.merge import delete_rows, merge_insert, merge_update, null_key
 from landfall.operators.range_join import binned_range_join, keyed_range_join
+from landfall.operators.sizing import fits_broadcast
 from landfall.sources import game_logs as gl
 from landfall.storage import read_or_none, shared_root
 
@@ -247,16 +248,25 @@ def enhance(parsed: DataFrame, ranges: DataFrame) -> DataFrame:
     """Parsed rows with place, zone, local time, weekday and time of day (repeats kept).
 
     Rows join each range whose join_key equals their address's block key and whose bounds hold
-    the address. The ranges are spread over address bins (see ``binned_range_join``); when the
-    spread lookup passes the size check it is broadcast and the log rows are never shuffled.
+    the address. The ranges are spread over address bins (see ``binned_range_join``). A lookup
+    that passes the size check is broadcast and the log rows are never shuffled; a larger one
+    is joined to the distinct addresses first, and the rows then join the located addresses.
     """
     lookup = ranges.select("start_ip_int", "end_ip_int", "join_key", "city", "region", "country", "timezone").filter(
         F.col("join_key").isNotNull()
     )
     rows = parsed.filter(F.col("datetime_iso8601").isNotNull())
-    keyed = computed_once(rows, _ipv4=ipv4_number(F.col("ip_address")))
-    keyed = keyed.withColumn("_key", block_key(F.col("_ipv4")))
-    joined = keyed_range_join(keyed, lookup, "_ipv4", "_key", "start_ip_int", "end_ip_int", "join_key")
+    if fits_broadcast(lookup):
+        keyed = computed_once(rows, _ipv4=ipv4_number(F.col("ip_address")))
+        keyed = keyed.withColumn("_key", block_key(F.col("_ipv4")))
+        joined = keyed_range_join(keyed, lookup, "_ipv4", "_key", "start_ip_int", "end_ip_int", "join_key")
+    else:
+        # A lookup too large to copy everywhere: locate each distinct address once, then join the
+        # rows to the located addresses on the address text (one shuffle of the rows at most).
+        located = locate_addresses(rows.select("ip_address").distinct(), lookup, keyed=True).select(
+            "ip_address", "city", "region", "country", "timezone"
+        )
+        joined = rows.join(located, "ip_address")
     return _enhanced_columns(joined)
 
 

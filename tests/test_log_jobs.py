@@ -57,3 +57,20 @@ def test_raw_load_rerun_skips_loaded_files(spark, folder, tmp_path):
     assert total == log_jobs.raw_load(spark, folder).count()
     not_json = spark.read.parquet(quarantine).select("log_file_name", "log_file_row_id").distinct().count()
     assert not_json == log_jobs.quarantine(spark, folder).filter(F.col("reason") == "not_json").count()
+
+
+def test_enhance_with_a_lookup_too_large_to_broadcast(spark, folder, monkeypatch):
+    from landfall.operators import sizing
+    from landfall.plans import logs
+
+    parsed = spark.read.parquet(f"{folder}/game_logs.parquet")
+    ranges = spark.read.parquet(f"{folder}/ip_locations.parquet")
+    from landfall.sources import game_logs as gl
+
+    rows = gl.parsed_rows(parsed)
+    small = logs.enhance(rows, ranges)
+    expected = sorted(repr(tuple(r)) for r in small.collect())
+    monkeypatch.setattr(sizing, "BROADCAST_MAX_ROWS", 10)
+    monkeypatch.setattr(logs, "fits_broadcast", lambda df, max_rows=10: sizing.fits_broadcast(df, max_rows))
+    large = logs.enhance(rows, ranges)
+    assert sorted(repr(tuple(r)) for r in large.collect()) == expected
