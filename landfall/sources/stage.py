@@ -19,7 +19,11 @@ from pyspark.sql import types as T
 
 
 def read_stage(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
-    """Files under ``folder`` as (file_name relative to the folder, content, landed_utc)."""
+    """Files under ``folder`` as (file_name relative to the folder, content, landed_utc).
+
+    Spark's binaryFile source skips zero-length files, so empty files are not listed here; a
+    stage kept as a table lists them.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)

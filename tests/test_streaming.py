@@ -72,3 +72,40 @@ def test_pending_rows_and_idle_merge(spark, tmp_path):
     q = lp.start_merge(spark, p, _ranges(spark))
     q.awaitTermination()
     assert lp.enhanced_table(spark, p).count() == before == 1
+
+
+def test_materialized_refresh_cycle(spark, tmp_path):
+    import shutil
+
+    from landfall.streaming import materialized
+
+    source, table = str(tmp_path / "src"), str(tmp_path / "mv")
+    base = spark.range(0, 30).select(F.col("id"), (F.col("id") % 3).alias("g"))
+
+    def view(df):
+        return df.select("id", (F.col("g") * 10).alias("g10"))
+
+    def read(paths):
+        return spark.read.option("recursiveFileLookup", "true").parquet(*paths)
+
+    base.filter("id < 10").write.parquet(f"{source}/a")
+    assert materialized.refresh(spark, source, table, view, read).action == "built"
+    base.filter("id >= 10 AND id < 20").write.parquet(f"{source}/b")
+    assert materialized.refresh(spark, source, table, view, read).action == "appended"
+    assert materialized.refresh(spark, source, table, view, read).action == "unchanged"
+    shutil.rmtree(f"{source}/a")  # files made by this test
+    base.filter("id >= 20").write.parquet(f"{source}/c")
+    assert materialized.refresh(spark, source, table, view, read).action == "rebuilt"
+    got = sorted(r.id for r in materialized.stored(spark, table).collect())
+    assert got == list(range(10, 30))
+
+
+def test_read_stage_names_files_relative_to_the_folder(spark, tmp_path):
+    from landfall.sources.stage import read_stage
+
+    (tmp_path / "plants" / "x").mkdir(parents=True)
+    (tmp_path / "plants" / "x" / "a.txt").write_bytes(b"h\n1\n")
+    (tmp_path / "top.csv").write_bytes(b"")
+    got = sorted((r.file_name, bytes(r.content)) for r in read_stage(spark, str(tmp_path)).collect())
+    # Spark's binaryFile source does not return zero-length files.
+    assert got == [("plants/x/a.txt", b"h\n1\n")]
