@@ -91,3 +91,25 @@ def update_rows(table: DataFrame, assignments: Mapping[str, Column], where: Colu
     return table.select(
         *[F.when(cond, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c) for c in table.columns]
     )
+
+
+def insert_values(
+    table: DataFrame, rows: list[tuple], columns: Sequence[str], defaults: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Table contents after appending literal ``rows`` for ``columns``.
+
+    Columns of the table that are not listed take their ``defaults`` expression (for example the
+    current time or a constant) or NULL; a listed column given None stays NULL.
+    """
+    spark = table.sparkSession
+    types = {f.name: f.dataType.simpleString() for f in table.schema.fields}
+    columns = list(columns)
+    new = spark.createDataFrame(rows, ", ".join(f"`{c}` {types[c]}" for c in columns))
+    defaults = defaults or {}
+    filled = new.select(
+        *[
+            F.col(c) if c in columns else defaults.get(c, F.lit(None)).cast(types[c]).alias(c)
+            for c in table.columns
+        ]
+    )
+    return table.unionByName(filled)

@@ -199,3 +199,11 @@ def test_update_rows(spark):
     out = update_rows(t, {"v": F.lit("x")}, where=F.col("filled") == F.lit(False))
     assert sorted(tuple(r) for r in out.collect()) == [(1, False, "x"), (2, None, "b"), (3, True, "c")]
     assert {r.v for r in update_rows(t, {"v": F.lit("y")}).collect()} == {"y"}
+
+
+def test_insert_values_with_defaults(spark):
+    from landfall.operators.merge import insert_values
+
+    table = spark.createDataFrame([(1, False, "Ana", None)], "order_uid long, order_filled boolean, name string, note string")
+    out = insert_values(table, [(2, "Bo"), (3, None)], ["order_uid", "name"], {"order_filled": F.lit(False)})
+    assert sorted(tuple(r) for r in out.collect()) == [(1, False, "Ana", None), (2, False, "Bo", None), (3, False, None, None)]
