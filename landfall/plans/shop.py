@@ -67,3 +67,14 @@ def web_catalog(
         F.lit(NO_UPSELL_TEXT),
     )
     return joined.select("color_or_style", "price", "direct_url", "size_list", desc.alias("upsell_product_desc"))
+
+
+def image_matches_by_slice(products: DataFrame, images: DataFrame, start: int, length: int) -> DataFrame:
+    """Products matched to image files whose whole relative path equals a fixed slice of the URL.
+
+    ``start`` is 1-based; a slice that runs past the end of the URL takes what is there. This is
+    an equi-join on the computed slice, so Spark hashes or broadcasts it like any key.
+    """
+    p = products.select("color_or_style", F.substring("direct_url", start, length).alias("_slice"))
+    i = images.select(F.col("relative_path").alias("_slice"), "relative_path", F.col("size").alias("image_size"))
+    return p.join(i, "_slice").select("color_or_style", "relative_path", "image_size")

@@ -207,3 +207,16 @@ def test_insert_values_with_defaults(spark):
     table = spark.createDataFrame([(1, False, "Ana", None)], "order_uid long, order_filled boolean, name string, note string")
     out = insert_values(table, [(2, "Bo"), (3, None)], ["order_uid", "name"], {"order_filled": F.lit(False)})
     assert sorted(tuple(r) for r in out.collect()) == [(1, False, "Ana", None), (2, False, "Bo", None), (3, False, None, None)]
+
+
+def test_image_matches_by_slice(spark):
+    from landfall.plans.shop import image_matches_by_slice
+
+    # Made-up catalog rows and image listing.
+    products = spark.createDataFrame(
+        [("Red", "https://img.example/x/red.png"), ("Blue", "https://img.example/x/blue.png"), ("Odd", "short")],
+        "color_or_style string, direct_url string",
+    )
+    images = spark.createDataFrame([("/red.png", 10), ("red.png", 11), ("/blue.png", 12)], "relative_path string, size long")
+    got = sorted(tuple(r) for r in image_matches_by_slice(products, images, 22, 50).collect())
+    assert got == [("Blue", "/blue.png", 12), ("Red", "/red.png", 10)]
