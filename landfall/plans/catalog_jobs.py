@@ -15,10 +15,6 @@ from landfall.plans import geo_trails, orders, shop, stage_loads
 from landfall.plans.stage_jobs import landed
 from landfall.storage import read_table, replace_table, run_folder, write_table
 
-# Edits mark pending orders whose key is divisible by this as filled.
-EDIT_EVERY = 3
-
-
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
@@ -67,18 +63,14 @@ def pending_orders(spark: SparkSession, folder: str) -> DataFrame:
     return orders.pending(_t(spark, folder, "smoothie_orders"))
 
 
-def order_edits(table: DataFrame) -> DataFrame:
-    """Kitchen edits: every pending order whose key is divisible by three is marked filled."""
-    return table.filter((F.col("order_filled") == F.lit(False)) & (F.pmod("order_uid", F.lit(EDIT_EVERY)) == 0)).select(
-        "order_uid", F.lit(True).alias("order_filled")
-    )
-
+def order_edits_merge(spark: SparkSession, folder: str, edits_of) -> DataFrame:
+    """Merge kitchen edits into a copy of the order table twice; the second merge changes nothing.
 
-def order_edits_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the kitchen edits into the order table twice; the second merge changes nothing."""
+    ``edits_of`` builds the edits (order_uid, order_filled) from the stored order table.
+    """
     run = run_folder(spark, "order-edits")
     table = write_table(_t(spark, folder, "smoothie_orders"), f"{run}/orders")
-    edits = order_edits(table).checkpoint(eager=True)
+    edits = edits_of(table).checkpoint(eager=True)
     once = replace_table(orders.apply_edits(table, edits), f"{run}/orders")
     return replace_table(orders.apply_edits(once, edits), f"{run}/orders")
 

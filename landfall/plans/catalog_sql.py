@@ -28,12 +28,6 @@ SELECT order_uid, name_on_order, ingredients, order_ts,
        row_number() OVER (ORDER BY order_ts ASC NULLS LAST, order_uid) AS queue_position
 FROM smoothie_orders WHERE order_filled = false"""
 
-EDITED_ORDERS = """
-SELECT order_uid,
-       CASE WHEN order_filled = false AND order_uid % 3 = 0 THEN true ELSE order_filled END AS order_filled,
-       name_on_order, ingredients, order_ts
-FROM smoothie_orders"""
-
 PICK_DUPLICATES = """
 SELECT order_ref, pick_no, count(*) AS copies, count(DISTINCT fruit_name) AS fruit_names
 FROM order_picks GROUP BY 1, 2 HAVING count(*) > 1"""

@@ -16,7 +16,6 @@ CASES = [
     (catalog_jobs.product_names_from_files, q.PRODUCT_NAMES),
     (catalog_jobs.catalog_image_match, q.IMAGE_MATCHES),
     (catalog_jobs.pending_orders, q.PENDING_QUEUE),
-    (catalog_jobs.order_edits_merge, q.EDITED_ORDERS),
     (catalog_jobs.pick_duplicates, q.PICK_DUPLICATES),
     (catalog_jobs.orders_conform_types, q.FITTING_ORDERS),
     (catalog_jobs.udf_sum_of_three, q.LINE_TOTALS),
@@ -43,6 +42,22 @@ def test_matches_reference(spark, where, job, sql):
     assert_same_rows(job(spark, where), where, sql)
 
 
+def test_order_edits_merge_twice(spark, folder):
+    from pyspark.sql import functions as F
+
+    def edits_of(table):
+        # Made-up edits for the test: mark the two oldest pending orders as filled.
+        pending = table.filter(F.col("order_filled") == F.lit(False)).orderBy("order_uid").limit(2)
+        return pending.select("order_uid", F.lit(True).alias("order_filled"))
+
+    before = {r.order_uid: tuple(r) for r in spark.read.parquet(f"{folder}/smoothie_orders.parquet").collect()}
+    edited = sorted(u for u, r in before.items() if r[1] is False)[:2]
+    after = {r.order_uid: tuple(r) for r in catalog_jobs.order_edits_merge(spark, folder, edits_of).collect()}
+    assert set(after) == set(before)
+    for uid, row in before.items():
+        assert after[uid] == ((uid, True) + row[2:] if uid in edited else row)
+
+
 def test_function_call_forms_agree(spark, folder):
     rows = catalog_jobs.distance_to_origin(spark, folder).collect()
     assert all(r.from_pair == r.from_point for r in rows)
