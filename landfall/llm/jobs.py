@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import packing, token_files
+from landfall.llm import exact_duplicates, language, mixing, packing, token_files
 from landfall.llm.tokens import vocabulary_path
 from landfall.storage import read_table, run_folder
 
@@ -25,3 +25,31 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, folder, "documents"), path, vocabulary_path(), end_id=2)
     stored = token_files.read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def repeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the row that stays of its equal texts.
+
+    The lower half of the doc_ids is the history; the others arrive and are looked up in it.
+    """
+    docs = read_table(spark, folder, "documents")
+    middle = docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0] or 0
+    old = F.coalesce(F.col("doc_id") <= middle, F.lit(False))
+    marked = exact_duplicates.mark_duplicates(docs.filter(old), docs.filter(~old))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Words taken of every document for a mix of all sources at weights 5, 2, 1 in turn."""
+    docs = read_table(spark, folder, "documents")
+    return mixing.mix(docs, mixing.cycled_weights(docs)).select(
+        "doc_id", "size", "source_size", "target", "taken"
+    )
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = language.train(docs.filter(~held_out))
+    return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
