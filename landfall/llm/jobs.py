@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import exact_duplicates, language, mixing, near_duplicates, packing, token_files
+from landfall.llm import exact_duplicates, language, mixing, near_duplicates, packing, repeated_spans, token_files
 from landfall.llm.tokens import vocabulary_path
 from landfall.storage import read_table, run_folder
 
@@ -58,3 +58,12 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier strings of 100 bytes, and what stays."""
+    found = repeated_spans.repeated_spans(read_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start)
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256"
+    )
