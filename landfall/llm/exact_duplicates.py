@@ -141,3 +141,10 @@ def mark_duplicates(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     return digests.join(groups, "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"
     )
+
+
+def mark_all(docs: DataFrame) -> DataFrame:
+    """``mark_duplicates`` of one table: its lower doc_ids are the history, the rest arrives."""
+    middle = docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0] or 0
+    old = F.coalesce(F.col("doc_id") <= middle, F.lit(False))
+    return mark_duplicates(docs.filter(old), docs.filter(~old))

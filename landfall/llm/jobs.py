@@ -32,10 +32,7 @@ def repeated_texts(spark: SparkSession, folder: str) -> DataFrame:
 
     The lower half of the doc_ids is the history; the others arrive and are looked up in it.
     """
-    docs = read_table(spark, folder, "documents")
-    middle = docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0] or 0
-    old = F.coalesce(F.col("doc_id") <= middle, F.lit(False))
-    marked = exact_duplicates.mark_duplicates(docs.filter(old), docs.filter(~old))
+    marked = exact_duplicates.mark_all(read_table(spark, folder, "documents"))
     return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
