@@ -28,6 +28,7 @@ from landfall.storage import run_folder, write_table
 WINDOW = 100
 TRIGGER = 20
 CHUNK = 1 << 20  # windows parsed at once; their positions fit the low bits of a hash
+SORTED_BYTES = 1 << 20  # of the dictionary, sorted at once; more only where one trigger has more
 _NO_ID = -(2**63)  # stands for a NULL doc_id, which sorts first
 
 PARSE = "trigger long, phrase long, check long, doc long, start long, windows int"
@@ -169,7 +170,17 @@ def _sorted_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     held = [b for b in batches if b.num_rows]
     if not held:
         return
-    table = pa.Table.from_batches(held).combine_chunks()
+    table = pa.Table.from_batches(held).sort_by("trigger").combine_chunks()
+    # Equal windows have the same trigger, so a few triggers at a time are sorted on their own.
+    trigger, sizes = table.column(0).to_numpy(), table.column(3).to_numpy() + WINDOW - 1
+    new, part = _starts(trigger), np.cumsum(sizes, dtype=np.int64) // SORTED_BYTES
+    firsts = np.flatnonzero(new)
+    cuts = firsts[_starts(part[firsts])]
+    for start, stop in zip(cuts, [*cuts[1:], table.num_rows]):
+        yield _repeated_windows(table.slice(start, stop - start))
+
+
+def _repeated_windows(table: pa.Table) -> pa.RecordBatch:
     doc, start, windows = (table.column(i).to_numpy() for i in (1, 2, 3))
     content = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint8)
     ranks = suffix_ranks(content, WINDOW)
@@ -187,7 +198,7 @@ def _sorted_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     doc, at = doc[order], at[order]
     new = np.flatnonzero(_starts(doc, at - np.arange(len(at))))
     counts = np.diff(np.append(new, len(at))).astype(np.int32)
-    yield pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(at[new]), pa.array(counts)], ["doc", "start", "windows"])
+    return pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(at[new]), pa.array(counts)], ["doc", "start", "windows"])
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
