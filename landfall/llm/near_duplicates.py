@@ -4,7 +4,9 @@ Equal texts become one text first, so copies never meet. The signatures are cut
 texts that agree in a whole band share a bucket. No bucket is compared pair by pair. Each gives two
 hubs: the text whose buckets are fullest, which is the likely original of many copies, and one that
 a hash picks anew in every band. A text is compared with its best hub first, then with the hubs of
-all its buckets whose class is still another. Comparisons are exact. Linked texts form classes.
+all its buckets whose class is still another. Pairs whose signatures agree far too little are left
+out, which no pair of the wanted similarity does; the others' texts are compared exactly. Linked
+texts form classes.
 """
 
 from __future__ import annotations
@@ -22,31 +24,36 @@ from landfall.storage import run_folder, write_table
 
 BANDS, BAND_SIZE = 16, 4
 SIMILARITY = 0.8
+# Signatures of 64 values estimate a similarity of 0.8 with a standard error of 0.05: six of those.
+ESTIMATE_MARGIN = 0.3
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """doc_id, content (a digest of the normal text) and the hashes of the signature's bands."""
+    """doc_id, content (a digest of the normal text), the hashes of the signature's bands, and the
+    signature with 16 bits of each value."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents, bands = [], []
+            contents, bands, signatures = [], [], []
             for text in batch.column(1):
                 plain = normal(text.as_py())
                 values = signature(occurrences(shingles(plain)), BANDS * BAND_SIZE).reshape(BANDS, BAND_SIZE)
                 contents.append(hashlib.blake2b(plain.encode("utf-8", "surrogatepass"), digest_size=16).digest())
+                signatures.append(values.astype("<u2").tobytes())
                 bands.append(mix(mix(values).cumsum(axis=1)[:, -1]).astype(np.int64))
-            columns = [batch.column(0), pa.array(contents, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "content", "bands"])
+            columns = [batch.column(0), pa.array(contents, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "content", "bands", "signature"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, content binary, bands array<long>")
+    schema = "doc_id long, content binary, bands array<long>, signature binary"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
 
 
-def _hubs(texts: DataFrame) -> DataFrame:
-    """Pairs (doc, hub) with the hub's fullness, for every text (doc, bands) and bucket it is in."""
+def _hubs(texts: DataFrame, folder: str) -> DataFrame:
+    """For every text (doc, bands) that shares a bucket: the hubs of its buckets, with fullness."""
     places = texts.select("doc", F.posexplode("bands").alias("band", "value"))
-    sizes = places.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n"))
-    fullness = places.join(sizes, ["band", "value"]).groupBy("doc").agg(F.sum("n").alias("full"))
-    places = places.join(fullness, "doc")
+    sizes = places.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    places = write_table(places.join(sizes, ["band", "value"]), f"{folder}/buckets")
+    places = places.join(places.groupBy("doc").agg(F.sum("n").alias("full")), "doc")
     hub = F.struct("full", F.xxhash64("doc").alias("tie"), F.col("doc").alias("hub"))
     chance = F.struct(F.xxhash64("doc", "band").alias("tie"), "full", F.col("doc").alias("hub"))
     hubs = places.groupBy("band", "value").agg(F.max(hub).alias("best"), F.min(chance).alias("other"))
@@ -56,6 +63,29 @@ def _hubs(texts: DataFrame) -> DataFrame:
     return found.select("doc", F.filter("hubs", lambda h: h.hub != F.col("doc")).alias("hubs"))
 
 
+def _likely(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The pairs (doc, hub) whose signatures agree in at least a share of their values."""
+
+    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), "<u2") for i in (2, 3))
+                share = (a == b).reshape(batch.num_rows, -1).mean(axis=1)
+                yield batch.select(["doc", "hub"]).filter(pa.array(share >= least))
+
+    of_hubs = texts.select(F.col("doc").alias("hub"), F.col("signature").alias("hub_signature"))
+    both = pairs.join(texts.select("doc", "signature"), "doc").join(of_hubs, "hub")
+    return both.select("doc", "hub", "signature", "hub_signature").mapInArrow(agree, "doc long, hub long")
+
+
+def _links(pairs: DataFrame, texts: DataFrame, docs: DataFrame, similarity: float, folder: str) -> DataFrame:
+    """The pairs (doc, hub) that reach the similarity; only texts of likely pairs are read again."""
+    likely = write_table(_likely(pairs, texts, similarity - ESTIMATE_MARGIN), f"{folder}-likely")
+    wanted = likely.select("doc").unionByName(likely.select(F.col("hub").alias("doc"))).distinct()
+    chosen = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").join(wanted, "doc", "left_semi")
+    return write_table(_alike(likely, chosen.dropDuplicates(["doc"]), similarity), folder)
+
+
 def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (doc, hub) whose texts (doc, text) reach the similarity."""
 
@@ -106,15 +136,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     spark = docs.sparkSession
     folder = run_folder(spark, "near-duplicates")
     signed = write_table(_signed(docs), f"{folder}/signatures")
-    texts = signed.groupBy("content").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands")).filter("doc is not null")
+    texts = signed.groupBy("content").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"), F.first("signature").alias("signature")).filter("doc is not null")
     texts = write_table(texts, f"{folder}/texts")
-    hubs = write_table(_hubs(texts).filter("size(hubs) > 0"), f"{folder}/hubs")
+    hubs = write_table(_hubs(texts, folder).filter("size(hubs) > 0"), f"{folder}/hubs")
 
-    # Only texts that share a bucket are read again.
-    wanted = hubs.select("doc").unionByName(hubs.select(F.explode("hubs.hub").alias("doc"))).distinct()
-    chosen = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").join(wanted, "doc", "left_semi").dropDuplicates(["doc"])
     best = hubs.select("doc", F.array_max("hubs").getField("hub").alias("hub"))
-    links = write_table(_alike(best, chosen, similarity), f"{folder}/best")
+    links = _links(best, texts, docs, similarity, f"{folder}/best")
     classes = connect(links, f"{folder}/first")
 
     rest = hubs.select("doc", F.explode("hubs.hub").alias("hub"))
@@ -122,7 +149,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     of_hub = classes.select(F.col("doc").alias("hub"), F.col("class").alias("b"))
     rest = rest.join(best, ["doc", "hub"], "left_anti").join(of_doc, "doc", "left").join(of_hub, "hub", "left")
     rest = rest.filter("coalesce(a, doc) != coalesce(b, hub)").select(F.least("doc", "hub").alias("doc"), F.greatest("doc", "hub").alias("hub"))
-    more = write_table(_alike(rest.distinct(), chosen, similarity), f"{folder}/more")
+    more = _links(rest.distinct(), texts, docs, similarity, f"{folder}/more")
     classes = connect(links.unionByName(more), f"{folder}/second")
 
     of_text = texts.join(classes, "doc", "left").select("content", F.coalesce("class", "doc").alias("class_id"))
