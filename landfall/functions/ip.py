@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 BLOCK_SIZE = 65536
 
 # Dotted IPv4: exactly four parts of 1-3 decimal digits (each 0-255, checked separately).
-IPV4_PATTERN = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
+IPV4_PATTERN = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})\z"
 
 
 def _ipv6_pattern() -> str:
@@ -30,7 +30,7 @@ def _ipv6_pattern() -> str:
                 if tail:
                     rhs = f"{rhs}:{tail}" if right else tail
                 forms.append(f"{groups(left)}::{rhs}")
-    return "^(" + "|".join(f"({f})" for f in forms) + ")$"
+    return "^(" + "|".join(f"({f})" for f in forms) + r")\z"
 
 
 IPV6_PATTERN = _ipv6_pattern()

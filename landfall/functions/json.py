@@ -9,9 +9,17 @@ from pyspark.sql import functions as F
 _OBJECT_START = r"^[ \t\r\n]*\{"
 
 
+# Largest document, in bytes, that fits a VARIANT value.
+MAX_DOCUMENT_BYTES = 128 * 1024 * 1024
+
+
 def parse_json(text: Column) -> Column:
-    """VARIANT of ``text``; NULL when the text is not valid JSON (duplicate keys included)."""
-    return F.try_parse_json(text)
+    """VARIANT of ``text``; NULL when the text is not valid JSON (duplicate keys included).
+
+    A document too large for a VARIANT value stops the query instead of counting as invalid.
+    """
+    too_large = F.raise_error(F.lit(f"JSON document of more than {MAX_DOCUMENT_BYTES} bytes"))
+    return F.when(F.octet_length(text) > MAX_DOCUMENT_BYTES, too_large).otherwise(F.try_parse_json(text))
 
 
 def parse_json_object(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Log times: 'yyyy-MM-dd HH:mm:ss', optional fraction, a space or 'T' between date and time.
-LOG_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+LOG_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 # Names of the parts of the day, by local hour: (first hour, last hour, name).
 TIME_OF_DAY = [
@@ -47,7 +47,9 @@ def local_wall_time(utc_ntz: Column, zone: Column) -> Column:
 
 def as_utc_ntz(instant: Column) -> Column:
     """Zoneless UTC wall time of a timestamp instant, whatever the session time zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
+    # Counted from the epoch: the session zone's own wall time repeats an hour each autumn.
+    seconds = F.unix_micros(instant.cast("timestamp")).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
 
 
 def utc_ntz_as_instant(utc_ntz: Column) -> Column:

@@ -42,7 +42,7 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
 def _stored_parsed(spark: SparkSession, folder: str) -> DataFrame:
     """The parsed current-feed layer written once, for jobs that read it along several branches."""
     run = run_folder(spark, "parsed")
-    return write_table(_parsed(spark, folder), f"{run}/parsed")
+    return write_table(_parsed(spark, folder).drop("raw_log"), f"{run}/parsed")
 
 
 def enhanced_rows(spark: SparkSession, folder: str) -> DataFrame:

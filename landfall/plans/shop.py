@@ -59,7 +59,7 @@ def web_catalog(
     up = upsell.select(
         F.col("sweatsuit_color_or_style").alias("color_or_style"), "upsell_product_code"
     )
-    coord = coordination.select(F.col("product_code").alias("upsell_product_code"), F.col("has_matching_sweatsuit").alias("_line_code"))
+    coord = coordination.select(F.col("product_code").alias("upsell_product_code"), F.col("product_code").alias("_line_code"))
     lines = product_lines.select(F.col("product_code").alias("_line_code"), "headband_description", "wristband_description")
     joined = shown.join(up, "color_or_style", "left").join(coord, "upsell_product_code", "left").join(lines, "_line_code", "left")
     desc = F.coalesce(

@@ -146,7 +146,7 @@ def split_quoted_csv(record: Column) -> Column:
 
 
 # Integer text: optional sign and decimal digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def as_int(text: Column) -> Column:

@@ -142,7 +142,7 @@ def test_web_catalog(spark, where):
             rec = rec.replace("\r", "").replace("\n", "")
             if rec.strip(" "):
                 f = rec.split("=") + [None]
-                coord.setdefault(f[0].strip(" "), []).append(None if f[1] is None else f[1].strip(" "))
+                coord.setdefault(f[0].strip(" "), []).append(f[0].strip(" "))
     for r in _files(where, "merch/product_line/"):
         for rec in _records(r["content"], b";"):
             rec = rec.replace("\r", "").replace("\n", "")
@@ -163,6 +163,7 @@ def test_web_catalog(spark, where):
                 for hb, wb in lines.get(line_code, [(None, None)]) if line_code is not None else [(None, None)]:
                     text = f"BONUS: {hb} & {wb}" if hb is not None and wb is not None else "Consider White, Black or Grey Sweat Accessories"
                     exp.append((p["color_or_style"], p["price"], p["direct_url"], size_list, text))
+    assert any(row[4].startswith("BONUS") for row in exp)
     assert _rows(catalog_jobs.web_catalog(spark, where)) == _want(exp)
 
 
