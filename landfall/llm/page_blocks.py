@@ -50,7 +50,8 @@ def read_blocks(html: str | None) -> list[Block]:
     blocks: list[Block] = []
     open_: list[tuple[str, frozenset[str], str]] = []
     parts: list[str] = []
-    linked, links, hidden, raw = 0, 0, 0, None
+    linked, links, hidden, at_char = 0, 0, 0, 0
+    html = html or ""
 
     def finish() -> None:
         nonlocal linked
@@ -71,13 +72,9 @@ def read_blocks(html: str | None) -> list[Block]:
             links -= name == "a"
         del open_[index:]
 
-    for piece in _PIECES.finditer(html or ""):
-        name = piece[2]
-        if raw:
-            if name and piece[1] and name.lower() == raw:
-                raw = None
-                close(max(i for i, e in enumerate(open_) if e[0] == name.lower()))
-            continue
+    while at_char < len(html):
+        piece = _PIECES.match(html, at_char)
+        name, at_char = piece[2], piece.end()
         if name is None:
             text = piece[0]
             if not hidden and (text[0] != "<" or text == "<"):
@@ -107,6 +104,8 @@ def read_blocks(html: str | None) -> list[Block]:
             open_.append((name, frozenset(_WORDS.findall(found.lower())), piece[3]))
             hidden += name in HIDDEN
             links += name == "a"
-            raw = name if name in RAW else None
+            if name in RAW:  # up to its end tag everything is its content
+                end = re.compile(f"</{name}", re.IGNORECASE).search(html, at_char)
+                at_char = end.start() if end else len(html)
     finish()
     return blocks
