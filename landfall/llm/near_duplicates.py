@@ -26,6 +26,7 @@ BANDS, BAND_SIZE = 16, 4
 SIMILARITY = 0.8
 # Signatures of 64 values estimate a similarity of 0.8 with a standard error of 0.05: six of those.
 ESTIMATE_MARGIN = 0.3
+MAP_BITS = 1 << 25  # of the map of wanted ids: 4 MB at any size of the corpus
 
 
 def _signed(docs: DataFrame) -> DataFrame:
@@ -78,11 +79,26 @@ def _likely(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return both.select("doc", "hub", "signature", "hub_signature").mapInArrow(agree, "doc long, hub long")
 
 
+def _mostly(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose doc is in ``wanted``, and few others, found without a shuffle of the rows.
+
+    The wanted ids set bits in a map of fixed size, which every task gets. The fuller the map, the
+    more other rows stay, so an exact join has to follow.
+    """
+    slot = F.pmod(F.xxhash64("doc"), F.lit(MAP_BITS))
+    part, place = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bits = wanted.select(part.alias("part"), place.alias("place")).repartition("part")
+    bits = bits.groupBy("part").agg(F.bitmap_construct_agg("place").alias("bits"))
+    byte = F.conv(F.hex(F.substr("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    found = rows.withColumn("part", part).join(F.broadcast(bits), "part")
+    return found.filter(F.getbit(byte, (place % 8).cast("int")) == 1).select(rows.columns)
+
+
 def _links(pairs: DataFrame, texts: DataFrame, docs: DataFrame, similarity: float, folder: str) -> DataFrame:
     """The pairs (doc, hub) that reach the similarity; only texts of likely pairs are read again."""
     likely = write_table(_likely(pairs, texts, similarity - ESTIMATE_MARGIN), f"{folder}-likely")
     wanted = likely.select("doc").unionByName(likely.select(F.col("hub").alias("doc"))).distinct()
-    chosen = docs.select(F.col("doc_id").cast("long").alias("doc"), "text").join(wanted, "doc", "left_semi")
+    chosen = _mostly(docs.select(F.col("doc_id").cast("long").alias("doc"), "text"), wanted).join(wanted, "doc", "left_semi")
     return write_table(_alike(likely, chosen.dropDuplicates(["doc"]), similarity), folder)
 
 
