@@ -35,26 +35,20 @@ def with_sequence_ids(
     if start is None and after is not None:
         high = after.agg(F.max(after_col)).first()[0]
         first = 1 if high is None else int(high) + step
-    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
     shared_root(rows.sparkSession)
+    bounds = order_by if partitions is None else [partitions, *order_by]
+    # The generated id holds the partition above its low 33 bits and the row's place in it below.
     # Range bounds come from a sample; pin the partitioning so numbering and counts agree.
-    ranged = rows.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id()).checkpoint()
-    ranged = ranged.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)).cast("long")
-    )
+    ranged = rows.repartitionByRange(*bounds).sortWithinPartitions(*order_by)
+    ranged = ranged.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    ranged = ranged.withColumn("_part", F.shiftright("_row", 33))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_c"))
     # One row per partition: the running count of the rows before it.
-    offsets = counts.select(
-        "_part",
-        F.coalesce(
-            F.sum("_c").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    place = F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
     numbered = ranged.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(
-        out, F.lit(first).cast("long") + (F.col("_off") + F.col("_n") - 1) * step
-    ).drop("_part", "_n", "_off")
+    return numbered.withColumn(out, F.lit(first).cast("long") + (F.col("_off") + place) * step).drop("_part", "_row", "_off")
 
 
 class Sequence:

@@ -93,10 +93,10 @@ def update_rows(table: DataFrame, assignments: Mapping[str, Column], where: Colu
     )
 
 
-def insert_values(
+def literal_rows(
     table: DataFrame, rows: list[tuple], columns: Sequence[str], defaults: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Table contents after appending literal ``rows`` for ``columns``.
+    """Literal ``rows`` for ``columns`` as rows to append to the table.
 
     Columns of the table that are not listed take their ``defaults`` expression (for example the
     current time or a constant) or NULL; a listed column given None stays NULL.
@@ -106,10 +106,16 @@ def insert_values(
     columns = list(columns)
     new = spark.createDataFrame(rows, ", ".join(f"`{c}` {types[c]}" for c in columns))
     defaults = defaults or {}
-    filled = new.select(
+    return new.select(
         *[
             F.col(c) if c in columns else defaults.get(c, F.lit(None)).cast(types[c]).alias(c)
             for c in table.columns
         ]
     )
-    return table.unionByName(filled)
+
+
+def insert_values(
+    table: DataFrame, rows: list[tuple], columns: Sequence[str], defaults: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Table contents after appending ``literal_rows``."""
+    return table.unionByName(literal_rows(table, rows, columns, defaults))

@@ -2,9 +2,9 @@
 
 A plain ``lead(...) OVER (PARTITION BY entity ORDER BY ...)`` sends all of an entity's rows to one
 task, so one very active entity (a third of all rows) becomes one straggler. Here the window runs
-per (entity, bucket), where the bucket is a coarse function of the ordering value; the last row of
-a bucket takes the first row of the entity's next non-empty bucket, found on a table with one row
-per (entity, bucket). That table is bounded by the number of buckets, not by the number of rows.
+per (entity, bucket), where the bucket is a coarse function of the ordering value. The last row of
+a bucket takes the first row of the entity's next non-empty bucket; only these edge rows, at most
+two per (entity, bucket), meet in a second window. Both parts read the same shuffle of the rows.
 """
 
 from __future__ import annotations
@@ -27,28 +27,22 @@ def with_next_row(
 ) -> DataFrame:
     """Add struct ``out`` holding the ``payload`` columns of the entity's next row.
 
-    Rows are ordered by ``order`` ascending, NULL first. ``bucket`` must not decrease along that
-    order (for example the first ordering column divided into ranges). The last row gets NULL.
+    Rows are ordered by ``order`` ascending, NULL first, then by their other columns, which must be
+    sortable: select the needed ones first. ``bucket`` must not decrease along that order (for
+    example the first ordering column divided into ranges). The last row gets NULL.
     """
-    by, order, payload = list(by), list(order), list(payload)
-    bucketed = rows.withColumn("_pair_bucket", bucket)
+    by, order, following = list(by), list(order), F.struct(*payload)
+    # A total order, so that both reads of the shuffled rows find the same edges.
+    order += [c for c in rows.columns if c not in {*by, *order}]
     within = Window.partitionBy(*by, "_pair_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    paired = bucketed.withColumn("_pair_next", F.lead(F.struct(*payload)).over(within))
-
-    # First row of each bucket: the least (order..., payload...) struct, NULLs first as above.
-    # Taken from the windowed rows, which are already partitioned by (entity, bucket), so the
-    # upstream plan runs once and this aggregate needs no shuffle of its own.
-    firsts = paired.groupBy(*by, "_pair_bucket").agg(
-        F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.struct(*payload).alias("_p"))).alias("_pair_first")
-    )
-    following = Window.partitionBy(*by).orderBy("_pair_bucket")
-    firsts = firsts.select(*by, "_pair_bucket", F.lead(F.col("_pair_first._p")).over(following).alias("_pair_after"))
-
-    return (
-        paired.join(firsts, [*by, "_pair_bucket"], "left")
-        .withColumn(out, F.coalesce(F.col("_pair_next"), F.col("_pair_after")))
-        .drop("_pair_bucket", "_pair_next", "_pair_after")
+    paired = rows.withColumn("_pair_bucket", bucket).select(
+        "*", F.lead(following).over(within).alias(out), F.row_number().over(within).alias("_pair_place")
     )
+    is_last = F.col(out).isNull()
+    edges = paired.filter(is_last | (F.col("_pair_place") == 1)).withColumn("_pair_last", is_last)
+    across = Window.partitionBy(*by).orderBy("_pair_bucket", "_pair_place")
+    last = edges.withColumn(out, F.lead(following).over(across)).filter("_pair_last")
+    return paired.filter(~is_last).select(*rows.columns, out).unionByName(last.select(*rows.columns, out))
 
 
 def with_next_event(

@@ -11,10 +11,15 @@ from landfall.functions.sql_functions import (
     register_sum_of_three,
 )
 from landfall.operators.keys import Sequence
+from landfall.operators.merge import literal_rows
 from landfall.plans import geo_trails, orders, shop, stage_loads
 from landfall.plans.stage_jobs import landed
 from landfall.storage import read_table, replace_table, run_folder, write_table
 
+# Where an image's path stands in a product URL: after the 42 characters of the image folder's address.
+IMAGE_PATH_START, IMAGE_PATH_LENGTH = 43, 50
+
+
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
@@ -59,6 +64,29 @@ def order_intake(spark: SparkSession, folder: str) -> DataFrame:
     return new
 
 
+def insert_orders(spark: SparkSession, folder: str, rows: list[tuple], columns: list[str]) -> DataFrame:
+    """Append orders given as literal values to a copy of the order table; return the table.
+
+    Keys continue after the greatest one; other columns left out take their defaults.
+    """
+    run = run_folder(spark, "insert-orders")
+    table = write_table(_t(spark, folder, "smoothie_orders"), f"{run}/orders")
+    first = Sequence(spark, f"{run}/order_sequence").next_value(table, "order_uid")
+    keyed = [(first + i, *row) for i, row in enumerate(rows)]
+    defaults = {"order_filled": F.lit(False), "order_ts": F.current_timestamp()}
+    return write_table(literal_rows(table, keyed, ["order_uid", *columns], defaults), f"{run}/orders", "append")
+
+
+def fruit_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Portions of each fruit that the kitchen still has to prepare."""
+    return orders.fruit_demand(_t(spark, folder, "smoothie_orders"), _t(spark, folder, "fruit_options"))
+
+
+def image_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the image of each catalog product exists where its URL points."""
+    return shop.image_audit(_t(spark, folder, "sweatsuits"), _t(spark, folder, "image_files"), IMAGE_PATH_START, IMAGE_PATH_LENGTH)
+
+
 def pending_orders(spark: SparkSession, folder: str) -> DataFrame:
     return orders.pending(_t(spark, folder, "smoothie_orders"))
 

@@ -51,11 +51,8 @@ def enhanced_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merged_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored enhanced table: what an insert-only merge of the enhanced logs leaves in an
-    empty table. Session analytics read this table, as they read the live enhanced table, so
-    the JSON parse and IP lookup run once however many passes the analysis makes."""
-    run = run_folder(spark, "merged-events")
-    return write_table(logs.merged_events(enhanced_rows(spark, folder)), f"{run}/enhanced")
+    """What an insert-only merge of the enhanced logs leaves in an empty table, not stored."""
+    return logs.merged_events(enhanced_rows(spark, folder))
 
 
 def raw_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,6 +92,11 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return logs.late_arrivals(_records(spark, folder))
 
 
+def feed_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON keys of each log feed over time, to see whether a new feed needs table changes."""
+    return logs.feed_keys(_records(spark, folder))
+
+
 def tallies(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the log layers."""
     return logs.layer_tallies(_records(spark, folder), _ranges(spark, folder))

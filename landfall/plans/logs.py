@@ -55,19 +55,27 @@ def raw_load(records: DataFrame, raw_dir: str, quarantine_dir: str) -> DataFrame
     # Pinned by a checkpoint, not a cache: Spark refreshes cached plans that read a path it has
     # just written, which would recompute the new files against the grown raw table.
     shared_root(spark)
-    new = gl.with_document(new.dropDuplicates(gl.POSITION)).checkpoint(eager=True)
-    gl.raw_table_rows(new).write.mode("append").parquet(raw_dir)
-    gl.quarantine_rows(new, ("file_landed_utc",)).write.mode("append").parquet(quarantine_dir)
+    # Repeats go after the parse: only rejected records take their text through the shuffle.
+    doc = F.col("_doc")
+    new = gl.with_document(new).select(
+        "log_file_name", F.col("log_file_row_id").cast("long").alias("log_file_row_id"), "file_landed_utc",
+        *gl.typed_fields(doc), doc.isNotNull().alias("_loads"), F.when(doc.isNull(), F.col("raw_log")).alias("raw_log"),
+    ).dropDuplicates(gl.POSITION).checkpoint(eager=True)
+    loaded = new.filter("_loads").withColumn("load_ltz", gl.load_time()).select(*gl.RAW_COLUMNS)
+    loaded.write.mode("append").parquet(raw_dir)
+    rejected = new.filter("not _loads").select(*gl.POSITION, "file_landed_utc", "raw_log", F.lit("not_json").alias("reason"))
+    rejected.write.mode("append").parquet(quarantine_dir)
     return spark.read.parquet(raw_dir).select(*gl.RAW_COLUMNS)
 
 
 def quarantine(records: DataFrame) -> DataFrame:
     """Distinct record positions failing validation, with the first failed check as reason."""
-    docs = gl.with_document(records.dropDuplicates(gl.POSITION))
+    docs = gl.with_document(records)
     return (
         docs.select("log_file_name", F.col("log_file_row_id").cast("long").alias("log_file_row_id"),
                     gl.validation_reason(F.col("_doc")).alias("reason"))
         .filter(F.col("reason").isNotNull())
+        .dropDuplicates(gl.POSITION)
     )
 
 
@@ -78,11 +86,12 @@ def delete_matching(records: DataFrame, marker: str) -> DataFrame:
 
 def duplicate_records(records: DataFrame) -> DataFrame:
     """Gamer events recorded at more than one file position (replays, files listed twice)."""
-    docs = gl.with_document(records.dropDuplicates(gl.POSITION))
-    typed = docs.filter(F.col("_doc").isNotNull()).select("log_file_name", *gl.typed_fields(F.col("_doc")))
+    docs = gl.with_document(records)
+    typed = docs.filter(F.col("_doc").isNotNull()).select(*gl.POSITION, *gl.typed_fields(F.col("_doc")))
     keys = ["user_login", "user_event", "datetime_iso8601"]
     return (
         typed.filter(~null_key(keys))
+        .dropDuplicates(gl.POSITION)
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("log_file_name").alias("files"))
         .filter(F.col("copies") > 1)
@@ -98,7 +107,7 @@ def duplicate_records(records: DataFrame) -> DataFrame:
 
 def late_arrivals(records: DataFrame, threshold_hours: int = 24) -> DataFrame:
     """Records whose file landed more than ``threshold_hours`` after the event it records."""
-    docs = gl.with_document(records.dropDuplicates(gl.POSITION)).filter(F.col("_doc").isNotNull())
+    docs = gl.with_document(records).filter(F.col("_doc").isNotNull())
     typed = docs.select("log_file_name", F.col("log_file_row_id").cast("long").alias("log_file_row_id"),
                         "file_landed_utc", *gl.typed_fields(F.col("_doc")))
     event_us = F.unix_micros(utc_ntz_as_instant(F.col("datetime_iso8601")))
@@ -107,6 +116,7 @@ def late_arrivals(records: DataFrame, threshold_hours: int = 24) -> DataFrame:
         typed.filter(F.col("datetime_iso8601").isNotNull())
         .withColumn("_late_us", late_us)
         .filter(F.col("_late_us") > F.lit(threshold_hours * 3600 * 1_000_000))
+        .dropDuplicates(gl.POSITION)
         .select(
             "log_file_name",
             "log_file_row_id",
@@ -118,6 +128,30 @@ def late_arrivals(records: DataFrame, threshold_hours: int = 24) -> DataFrame:
     )
 
 
+def feed_keys(records: DataFrame) -> DataFrame:
+    """The top-level JSON keys of each feed (the first folder of the file name) and their use.
+
+    Every record adds a row with a NULL key too, which counts the feed's records in the same pass.
+    """
+    pairs = F.map_entries(F.col("_doc").cast("map<string,variant>"))
+    keys = F.transform(pairs, lambda p: F.struct(p["key"].alias("key_name"), F.is_variant_null(p["value"]).alias("is_null")))
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("key_name"), F.lit(False).alias("is_null")))
+    found = gl.with_document(records).filter(F.col("_doc").isNotNull()).select(*gl.POSITION, "file_landed_utc", keys.alias("keys"))
+    found = found.dropDuplicates(gl.POSITION).select(
+        F.split_part("log_file_name", F.lit("/"), F.lit(1)).alias("feed"), "file_landed_utc", F.inline(F.concat("keys", whole))
+    )
+    counted = found.groupBy("feed", "key_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("is_null").alias("null_records"),
+        F.min("file_landed_utc").alias("first_landed_utc"),
+        F.max("file_landed_utc").alias("last_landed_utc"),
+    )
+    of_feed = F.max(F.when(F.col("key_name").isNull(), F.col("records"))).over(Window.partitionBy("feed"))
+    return counted.withColumn("feed_records", of_feed).filter("key_name is not null").select(
+        "feed", "key_name", "records", "null_records", "feed_records", "first_landed_utc", "last_landed_utc"
+    )
+
+
 # ---------------------------------------------------------------- addresses
 
 

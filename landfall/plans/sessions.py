@@ -34,7 +34,7 @@ def paired_sessions(events: DataFrame, bucket_minutes: int = 60) -> DataFrame:
 def session_lengths(events: DataFrame) -> DataFrame:
     """(gamer_name, login, logout, game_session_length), longest first."""
     return (
-        paired_sessions(events)
+        paired_sessions(events.select("gamer_name", "game_event_ltz", *TIE_ORDER))
         .select("gamer_name", "login", "logout", "game_session_length")
         .orderBy(F.col("game_session_length").desc())
     )
@@ -42,7 +42,8 @@ def session_lengths(events: DataFrame) -> DataFrame:
 
 def closed_sessions(events: DataFrame) -> DataFrame:
     """Sessions with a logout, carrying the starting event's place, weekday and time of day."""
-    return paired_sessions(events).filter(F.col("logout").isNotNull())
+    needed = events.select("gamer_name", "game_event_ltz", *TIE_ORDER, "dow_name", "tod_name")
+    return paired_sessions(needed).filter(F.col("logout").isNotNull())
 
 
 def heatgrid(events: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def unclosed_logins(events: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     """
     bucket = F.floor(minute_number(F.col("game_event_ltz")) / bucket_minutes)
     order = ["game_event_ltz", *TIE_ORDER, "game_event_name"]
-    paired = with_next_row(events, ["gamer_name"], order, ["game_event_name"], "_next", bucket)
+    paired = with_next_row(events.select("gamer_name", *order), ["gamer_name"], order, ["game_event_name"], "_next", bucket)
     is_login = F.col("game_event_name") == "login"
     unclosed = is_login & ~F.coalesce(F.col("_next.game_event_name") == "logoff", F.lit(False))
     return (

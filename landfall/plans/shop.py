@@ -78,3 +78,19 @@ def image_matches_by_slice(products: DataFrame, images: DataFrame, start: int, l
     p = products.select("color_or_style", F.substring("direct_url", start, length).alias("_slice"))
     i = images.select(F.col("relative_path").alias("_slice"), "relative_path", F.col("size").alias("image_size"))
     return p.join(i, "_slice").select("color_or_style", "relative_path", "image_size")
+
+
+def image_audit(products: DataFrame, images: DataFrame, start: int, length: int) -> DataFrame:
+    """Whether each product's image exists, lies in another folder, or is missing.
+
+    The expected path is a fixed slice of the URL (``start`` is 1-based). A file with that whole
+    path is ``found``; one with that name in some folder gives ``other_folder``.
+    """
+    expected = products.select("color_or_style", F.substring("direct_url", start, length).alias("expected_path"))
+    whole = images.select(F.col("relative_path").alias("expected_path"), F.col("relative_path").alias("_whole")).distinct()
+    name = F.split_part("relative_path", F.lit("/"), F.lit(-1)).alias("expected_path")
+    named = images.groupBy(name).agg(F.min("relative_path").alias("_named"))
+    status = F.when(F.col("_whole").isNotNull(), "found").when(F.col("_named").isNotNull(), "other_folder").otherwise("missing")
+    return expected.join(whole, "expected_path", "left").join(named, "expected_path", "left").select(
+        "color_or_style", "expected_path", status.alias("image_status"), F.coalesce("_whole", "_named").alias("image_path")
+    )

@@ -72,17 +72,18 @@ def plant_heights(stage: DataFrame) -> tuple[DataFrame, DataFrame]:
     return loaded, rejected
 
 
-# Stand-ins for escaped characters while splitting (control characters absent from text data).
-_ESC_BACKSLASH = "\u0001"
-_ESC_TAB = "\u0002"
+# A field after a tab: ends at the next tab without a backslash before it.
+_ESCAPED_FIELD = r"\t([^\\\t]*+(?:\\[\s\S]?[^\\\t]*+)*+)"
 
 
 def _unescape(field: Column) -> Column:
     """NULL for exactly \\N; otherwise \\t becomes a tab and a backslash keeps the next character."""
-    text = F.regexp_replace(field, r"\\t", "\t")
-    text = F.regexp_replace(text, r"\\(.)", "$1")
-    text = F.replace(F.replace(text, F.lit(_ESC_BACKSLASH), F.lit("\\")), F.lit(_ESC_TAB), F.lit("\t"))
-    return F.when(field == F.lit("\\N"), F.lit(None).cast("string")).otherwise(text)
+    # Between escaped backslashes, every other backslash starts an escape of its own.
+    parts = F.transform(
+        F.split(field, r"\\\\", -1),
+        lambda p: F.regexp_replace(F.regexp_replace(p, r"\\t", "\t"), r"\\([\s\S])", "$1"),
+    )
+    return F.when(field == F.lit("\\N"), F.lit(None).cast("string")).otherwise(F.array_join(parts, "\\"))
 
 
 def soil_lookup(stage: DataFrame) -> DataFrame:
@@ -90,8 +91,7 @@ def soil_lookup(stage: DataFrame) -> DataFrame:
     recs = st.records(st.under(stage, SOIL_LOOKUP), "\n", decompress=False).filter(
         (F.col("line_number") > 1) & (F.col("record") != "")
     )
-    guarded = F.replace(F.replace(F.col("record"), F.lit("\\\\"), F.lit(_ESC_BACKSLASH)), F.lit("\\\t"), F.lit(_ESC_TAB))
-    f = recs.withColumn("_f", F.split(guarded, "\t", -1))
+    f = recs.withColumn("_f", F.regexp_extract_all(F.concat(F.lit("\t"), "record"), F.lit(_ESCAPED_FIELD), F.lit(1)))
     return f.select(
         "file_name",
         st.as_int(_unescape(_field(F.col("_f"), 0))).alias("soil_type_id"),
@@ -135,22 +135,26 @@ def fruit_records(stage: DataFrame) -> DataFrame:
     ``stage`` is a stage of files, or records already numbered (file_name, line_number, record).
     """
     recs = stage if "record" in stage.columns else st.records(st.under(stage, FRUITS), "\n")
-    recs = recs.filter((F.col("line_number") > 2) & (F.col("record") != ""))
+    recs = recs.filter(F.col("line_number") > 2)
     return recs.withColumn("_f", st.split_fields(F.col("record"), "%"))
 
 
 def fruit_errors(stage: DataFrame) -> DataFrame:
-    """(file_name, line_number, error, column_name, value) for records that cannot load."""
+    """(file_name, line_number, error, column_name, value): a row for each problem of a record.
+
+    A blank record has one field, so it fails too.
+    """
     f = fruit_records(stage)
-    bad_count = F.size("_f") != 2
-    bad_id = st.as_int(_field(F.col("_f"), 1)).isNull()
-    return f.filter(bad_count | bad_id).select(
-        "file_name",
-        "line_number",
-        F.when(bad_count, "field_count").otherwise("not_integer").alias("error"),
-        F.when(bad_count, F.lit(None)).otherwise(F.lit("id")).alias("column_name"),
-        F.when(bad_count, F.lit(None)).otherwise(_field(F.col("_f"), 1)).alias("value"),
-    )
+    raw_id, none = _field(F.col("_f"), 1), F.lit(None).cast("string")
+
+    def problem(error: str, column: Column, value: Column) -> Column:
+        return F.struct(F.lit(error).alias("error"), column.alias("column_name"), value.alias("value"))
+
+    problems = F.array_compact(F.array(
+        F.when(F.size("_f") != 2, problem("field_count", none, none)),
+        F.when(raw_id.isNotNull() & st.as_int(raw_id).isNull(), problem("not_integer", F.lit("id"), raw_id)),
+    ))
+    return f.select("file_name", "line_number", F.inline(problems))
 
 
 def fruit_rows(stage: DataFrame) -> DataFrame:

@@ -141,18 +141,18 @@ def test_fruit_load_and_errors(spark, where):
     rows, errs = [], []
     for r in _files(where, "fruits/"):
         for i, rec in enumerate(_records(_plain(r)), 1):
-            if i <= 2 or rec == "":
+            if i <= 2:
                 continue
             f = rec.split("%")
             if len(f) != 2:
                 errs.append((r["file_name"], i, "field_count", None, None))
-            elif not _is_int(f[1]):
+            if len(f) > 1 and not _is_int(f[1]):
                 errs.append((r["file_name"], i, "not_integer", "id", f[1]))
-            else:
+            elif len(f) == 2:
                 rows.append((r["file_name"], i, int(f[1]), f[0]))
     _same(stage_jobs.load_validate_errors(spark, where), errs)
     status = stage_jobs.load_abort_on_error(spark, where).collect()[0]
-    assert tuple(status) == (("aborted", 0, len(errs)) if errs else ("loaded", len(rows), 0))
+    assert tuple(status) == (("aborted", 0, len({e[:2] for e in errs})) if errs else ("loaded", len(rows), 0))
 
 
 def test_invalid_utf8_lines(spark, where):
