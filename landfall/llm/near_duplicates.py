@@ -98,7 +98,8 @@ def _links(pairs: DataFrame, texts: DataFrame, docs: DataFrame, similarity: floa
     """The pairs (doc, hub) that reach the similarity; only texts of likely pairs are read again."""
     likely = write_table(_likely(pairs, texts, similarity - ESTIMATE_MARGIN), f"{folder}-likely")
     wanted = likely.select("doc").unionByName(likely.select(F.col("hub").alias("doc"))).distinct()
-    chosen = _mostly(docs.select(F.col("doc_id").cast("long").alias("doc"), "text"), wanted).join(wanted, "doc", "left_semi")
+    # Not a semi join: Spark would move that below the filter and shuffle all texts for it.
+    chosen = _mostly(docs.select(F.col("doc_id").cast("long").alias("doc"), "text"), wanted).join(wanted, "doc")
     return write_table(_alike(likely, chosen.dropDuplicates(["doc"]), similarity), folder)
 
 
