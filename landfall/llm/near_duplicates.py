@@ -1,12 +1,14 @@
 """Classes of near-duplicate documents from banded DartMinHash signatures.
 
 Equal texts become one text first, so copies never meet. The signatures are cut into bands, and
-texts that agree in a whole band share a bucket. No bucket is compared pair by pair. Each gives two
-hubs: the text whose buckets are fullest, which is the likely original of many copies, and one that
-a hash picks anew in every band. A text is compared with its best hub first, then with the hubs of
-all its buckets whose class is still another. Pairs whose signatures agree far too little are left
-out, which no pair of the wanted similarity does; the others' texts are compared exactly. Linked
-texts form classes.
+texts that agree in a whole band share a bucket. Each bucket gives two hubs: the text whose buckets
+are fullest, which is the likely original of many copies, and one that a hash picks anew in every
+band. A text is compared with its best hub first, then with the hubs of all its buckets whose class
+is still another. Linked texts form classes, which settles nearly all buckets. Where texts of
+different classes are left in a bucket, as when many texts share a template, they are compared with
+each other, in blocks of bounded size. So any two texts that share a bucket are compared or already
+in one class. Pairs whose signatures agree far too little are left out, which no pair of the wanted
+similarity does; the others' texts are compared exactly.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ BANDS, BAND_SIZE = 16, 4
 SIMILARITY = 0.8
 # Signatures of 64 values estimate a similarity of 0.8 with a standard error of 0.05: six of those.
 ESTIMATE_MARGIN = 0.3
+BLOCK_TEXTS = 500  # of a bucket; two blocks at most meet in one comparison
 MAP_BITS = 1 << 25  # of the map of wanted ids: 4 MB at any size of the corpus
 
 
@@ -49,17 +52,22 @@ def _signed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
 
 
-def _hubs(texts: DataFrame, folder: str) -> DataFrame:
-    """For every text (doc, bands) that shares a bucket: the hubs of its buckets, with fullness."""
+def _buckets(texts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The places of the texts (doc, bands) in shared buckets: (band, value, doc, n), with n texts in
+    the bucket; and the hubs of every bucket, with fullness: (band, value, hubs)."""
     places = texts.select("doc", F.posexplode("bands").alias("band", "value"))
     sizes = places.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     places = write_table(places.join(sizes, ["band", "value"]), f"{folder}/buckets")
-    places = places.join(places.groupBy("doc").agg(F.sum("n").alias("full")), "doc")
+    filled = places.join(places.groupBy("doc").agg(F.sum("n").alias("full")), "doc")
     hub = F.struct("full", F.xxhash64("doc").alias("tie"), F.col("doc").alias("hub"))
     chance = F.struct(F.xxhash64("doc", "band").alias("tie"), "full", F.col("doc").alias("hub"))
-    hubs = places.groupBy("band", "value").agg(F.max(hub).alias("best"), F.min(chance).alias("other"))
+    hubs = filled.groupBy("band", "value").agg(F.max(hub).alias("best"), F.min(chance).alias("other"))
     picked = F.array(F.struct("best.full", "best.hub"), F.struct("other.full", "other.hub"))
-    hubs = hubs.select("band", "value", picked.alias("hubs"))
+    return places, write_table(hubs.select("band", "value", picked.alias("hubs")), f"{folder}/bucket-hubs")
+
+
+def _hubs(places: DataFrame, hubs: DataFrame) -> DataFrame:
+    """For every text that shares a bucket: the hubs of its buckets, with fullness."""
     found = places.join(hubs, ["band", "value"]).groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("hubs"))).alias("hubs"))
     return found.select("doc", F.filter("hubs", lambda h: h.hub != F.col("doc")).alias("hubs"))
 
@@ -98,9 +106,14 @@ def _links(pairs: DataFrame, texts: DataFrame, docs: DataFrame, similarity: floa
     """The pairs (doc, hub) that reach the similarity; only texts of likely pairs are read again."""
     likely = write_table(_likely(pairs, texts, similarity - ESTIMATE_MARGIN), f"{folder}-likely")
     wanted = likely.select("doc").unionByName(likely.select(F.col("hub").alias("doc"))).distinct()
+    return write_table(_alike(likely, _texts_of(wanted, docs), similarity), folder)
+
+
+def _texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The texts (doc, text) of the distinct ids ``wanted``."""
     # Not a semi join: Spark would move that below the filter and shuffle all texts for it.
     chosen = _mostly(docs.select(F.col("doc_id").cast("long").alias("doc"), "text"), wanted).join(wanted, "doc")
-    return write_table(_alike(likely, chosen.dropDuplicates(["doc"]), similarity), folder)
+    return chosen.dropDuplicates(["doc"])
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -120,6 +133,100 @@ def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return both.mapInArrow(compare, "doc long, hub long")
 
 
+def _meetings(places: DataFrame, hubs: DataFrame, classes: DataFrame, folder: str) -> DataFrame:
+    """Who has yet to be compared: (meeting, doc, class), where all texts of a meeting share a bucket.
+
+    Hubs are left out, as they were compared with their whole bucket. A large bucket is dealt to
+    blocks, and any two blocks meet, but for two of the bucket's largest class.
+    """
+    bucket = ["band", "value"]
+    rest = places.filter("n > 2").join(hubs, bucket).filter(~F.exists("hubs", lambda h: h.hub == F.col("doc")))
+    rest = rest.select(*bucket, "doc").join(classes, "doc", "left").select(*bucket, "doc", F.coalesce("class", "doc").alias("class"))
+    rest = write_table(rest, f"{folder}/rest")
+    sizes = rest.groupBy(*bucket, "class").agg(F.count(F.lit(1)).alias("n")).groupBy(bucket)
+    sizes = sizes.agg(F.sum("n").alias("n"), F.max(F.struct("n", "class")).alias("main"), F.count(F.lit(1)).alias("classes"))
+    small = F.col("n") <= BLOCK_TEXTS
+    others = F.when(small, 1).otherwise(F.ceil((F.col("n") - F.col("main.n")) / BLOCK_TEXTS))
+    mains = F.when(small, 0).otherwise(F.ceil(F.col("main.n") / BLOCK_TEXTS))
+    sizes = sizes.filter("classes > 1").select(*bucket, F.col("main.class").alias("main"), others.alias("others"), mains.alias("mains"))
+
+    rest = rest.join(sizes, bucket)
+    of_main = (F.col("mains") > 0) & (F.col("class") == F.col("main"))
+    dealt = F.xxhash64("doc", F.lit("block"))
+    block = F.when(of_main, F.col("others") + F.pmod(dealt, "mains")).otherwise(F.pmod(dealt, "others"))
+    last = F.when(of_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1
+    rest = rest.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    rest = rest.filter("block != other or others + mains = 1")
+    meeting = F.xxhash64(*bucket, F.least("block", "other"), F.greatest("block", "other"))
+    return rest.select(meeting.alias("meeting"), "doc", "class")
+
+
+def _by_meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each meeting, from batches sorted by their first column."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(0).to_numpy()
+        starts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), batch.num_rows]
+        if held and held[0].column(0)[0].as_py() != keys[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        for start, end in zip(starts, starts[1:]):
+            held.append(batch.slice(start, end - start))
+            if end < batch.num_rows:
+                yield pa.Table.from_batches(held)
+                held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _with_partner(meetings: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The rows of meetings whose signature agrees enough with one of another class there."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _by_meeting(batches):
+            signatures = np.frombuffer(b"".join(group["signature"].to_pylist()), "<u2").reshape(group.num_rows, -1)
+            classes, chosen = group["class"].to_numpy(), np.zeros(group.num_rows, bool)
+            for i in range(group.num_rows - 1):
+                near = (signatures[i + 1 :] == signatures[i]).mean(axis=1) >= least
+                near &= classes[i + 1 :] != classes[i]
+                chosen[i + 1 :] |= near
+                chosen[i] |= near.any()
+            if chosen.any():
+                yield from group.select(["meeting", "doc", "class"]).filter(pa.array(chosen)).combine_chunks().to_batches()
+
+    signed = meetings.join(texts.select("doc", "signature"), "doc").select("meeting", "doc", "class", "signature")
+    return signed.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(choose, "meeting long, doc long, class long")
+
+
+def _met(meetings: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (doc, hub) that join all classes with texts that reach the similarity in a meeting."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _by_meeting(batches):
+            units = [occurrences(shingles(normal(text.as_py()))) for text in group["text"]]
+            sizes = np.array([len(u) for u in units])
+            ends = np.cumsum(sizes)
+            runs, flat = np.unique(np.concatenate(units), return_inverse=True)
+            docs, classes, links = group["doc"].to_numpy(), group["class"].to_numpy().copy(), []
+            for i in range(len(docs) - 1):
+                own = np.zeros(len(runs), bool)
+                own[flat[ends[i] - sizes[i] : ends[i]]] = True
+                sums = np.concatenate([[0], np.cumsum(own[flat[ends[i] :]])])
+                both = sums[ends[i + 1 :] - ends[i]] - sums[ends[i:-1] - ends[i]]
+                alike = both / np.maximum(sizes[i] + sizes[i + 1 :] - both, 1) >= similarity
+                for j in np.flatnonzero(alike) + i + 1:
+                    if classes[j] != classes[i]:
+                        links.append((docs[i], docs[j]))
+                        classes[classes == classes[j]] = classes[i]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()) for ids in zip(*links)], ["doc", "hub"])
+
+    both = meetings.join(texts, "doc").select("meeting", "doc", "class", "text")
+    return both.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, "doc long, hub long")
+
+
 def connect(links: DataFrame, folder: str) -> DataFrame:
     """The smallest id that links (doc, hub) lead to, for every linked id: (doc, class).
 
@@ -155,7 +262,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     signed = write_table(_signed(docs), f"{folder}/signatures")
     texts = signed.groupBy("content").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"), F.first("signature").alias("signature")).filter("doc is not null")
     texts = write_table(texts, f"{folder}/texts")
-    hubs = write_table(_hubs(texts, folder).filter("size(hubs) > 0"), f"{folder}/hubs")
+    places, bucket_hubs = _buckets(texts, folder)
+    hubs = write_table(_hubs(places, bucket_hubs).filter("size(hubs) > 0"), f"{folder}/hubs")
 
     best = hubs.select("doc", F.array_max("hubs").getField("hub").alias("hub"))
     links = _links(best, texts, docs, similarity, f"{folder}/best")
@@ -167,7 +275,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     rest = rest.join(best, ["doc", "hub"], "left_anti").join(of_doc, "doc", "left").join(of_hub, "hub", "left")
     rest = rest.filter("coalesce(a, doc) != coalesce(b, hub)").select(F.least("doc", "hub").alias("doc"), F.greatest("doc", "hub").alias("hub"))
     more = _links(rest.distinct(), texts, docs, similarity, f"{folder}/more")
-    classes = connect(links.unionByName(more), f"{folder}/second")
+    links = links.unionByName(more)
+    classes = connect(links, f"{folder}/second")
+
+    meetings = _meetings(places, bucket_hubs, classes, folder)
+    meetings = write_table(_with_partner(meetings, texts, similarity - ESTIMATE_MARGIN), f"{folder}/meetings")
+    if not meetings.isEmpty():
+        met = write_table(_met(meetings, _texts_of(meetings.select("doc").distinct(), docs), similarity), f"{folder}/met")
+        if not met.isEmpty():
+            classes = connect(links.unionByName(met), f"{folder}/third")
 
     of_text = texts.join(classes, "doc", "left").select("content", F.coalesce("class", "doc").alias("class_id"))
     placed = signed.select("doc_id", "content").join(of_text, "content", "left")

@@ -97,6 +97,16 @@ def test_near_duplicates(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == origin
 
 
+def test_near_duplicates_within_a_template(spark):
+    rng = random.Random(5)
+    template, rows = _words(rng, 150), []
+    for i in range(400):  # made-up pairs: 0.83 alike, and 0.68 like all others
+        shared = template + _words(rng, 17)
+        rows += [(2 * i + n, " ".join(shared + _words(rng, 17))) for n in range(2)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {doc: doc - doc % 2 for doc, _ in rows}
+
+
 def test_mixture_meets_its_targets(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     mix = mixing.mix(docs, mixing.cycled_weights(docs))
