@@ -18,13 +18,20 @@ _PIECES = re.compile(
 _MARKS = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
 
-INLINE = set(
+# Formulas are read as part of their line; an annotation repeats one in another notation.
+MATH = set(
+    "annotation annotation-xml maction math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom "
+    "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
+)
+INLINE = MATH | set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head iframe math noscript object script style svg template textarea title".split())
+HIDDEN = set("annotation annotation-xml head iframe noscript object script style svg template textarea title".split())
 RAW = set("iframe noscript script style textarea title".split())
+# What may stand in a head; anything else ends it, as its end tag may be left out.
+_IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 # An opening tag that ends open elements of these kinds, up to the nearest element that holds them.
 _PARAGRAPH_ENDS = set(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
@@ -77,6 +84,8 @@ def read_blocks(html: str | None) -> list[Block]:
         name, at_char = piece[2], piece.end()
         if name is None:
             text = piece[0]
+            if open_ and open_[-1][0] == "head" and text[0] != "<" and not text.isspace():
+                close(len(open_) - 1)
             if not hidden and (text[0] != "<" or text == "<"):
                 parts.append(text)
                 linked += len(text) if links else 0
@@ -87,6 +96,8 @@ def read_blocks(html: str | None) -> list[Block]:
             if at is not None:
                 close(at)
             continue
+        if open_ and open_[-1][0] == "head" and name not in _IN_HEAD:
+            close(len(open_) - 1)
         if name == "br":
             parts.append(" ")
             continue
@@ -99,7 +110,8 @@ def read_blocks(html: str | None) -> list[Block]:
                 break
         if name not in INLINE:
             finish()
-        if name not in VOID:
+        closed = piece[3].endswith("/") and (name == "svg" or name in MATH)
+        if name not in VOID and not closed:
             found = " ".join(next(filter(None, m.groups()), "") for m in _MARKS.finditer(piece[3])) if piece[3] else ""
             open_.append((name, frozenset(_WORDS.findall(found.lower())), piece[3]))
             hidden += name in HIDDEN

@@ -72,6 +72,17 @@ def test_blocks_of_broken_markup():
     assert read_blocks(None) == read_blocks("") == read_blocks("<script>x") == []
 
 
+def test_blocks_after_an_open_head():
+    for start in ("<body><p>", "<p>", "<body>", ""):
+        assert [b.text for b in read_blocks(f"<html><head><title>t</title><meta charset=a>\n{start}shown")] == ["shown"]
+    assert read_blocks("<head><template><p>x</p></template><style>y</style></head>") == []
+
+
+def test_blocks_with_drawings_and_formulas():
+    html = "<div>a <svg/>b <math/>c <svg><text>no</text></svg><math><mi>x</mi><mo>=</mo><mspace/><mn>2</mn><annotation>x=2</annotation></math> d</div>"
+    assert [b.text for b in read_blocks(html)] == ["a", "b c", "x=2 d"]
+
+
 def test_main_text_of_unseen_layouts(spark):
     made = labelled_pages.pages(80, seed=77)
     want = ["\n\n".join(b.text for b in read_blocks(p) if labelled_pages.MAIN in b.attributes) for p in made]
