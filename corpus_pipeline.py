@@ -14,11 +14,17 @@ from landfall.llm.jobs import SEQUENCE_TOKENS
 from landfall.llm.tokens import vocabulary_path
 from landfall.storage import read_table, run_folder, write_table
 
+# Scores are calibrated probabilities: at one half, a language is as likely as all others together.
+# Clean documents kept apart from training score far above it.
+LEAST_SCORE = 0.5
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those without a letter go."""
-    labelled = language.identify(docs, language.train(docs))
-    return labelled.filter(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    """Documents whose language can be told. Without any labels to learn from, all that have letters."""
+    lettered, model = docs.filter(F.col("text").rlike(r"\p{L}")), language.train(docs)
+    if not model.languages:
+        return lettered
+    return language.identify(lettered, model).filter(F.col("score") >= LEAST_SCORE).select(docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from landfall.llm import exact_duplicates, language, mixing, near_duplicates, repeated_spans
 from landfall.llm.dart_minhash import likeness, normal, occurrences, shingles, signature
 
@@ -130,6 +131,20 @@ def test_language_on_held_out_texts(spark):
     assert model.predict("12 !") == model.predict(None) == ("und", 0.0)
 
 
+def test_only_texts_of_no_known_language_go(spark):
+    rng = random.Random(8)
+    letters = {"one": "abcdefg", "two": "hijklmn", "three": "opqrstu"}  # made-up languages
+    rows = [(" ".join(_words(rng, 30, letters[name])), name) for name in letters for _ in range(60)]
+    clean = [(" ".join(_words(rng, 30, letters[name])), None) for name in letters for _ in range(20)]
+    odd = [("ж", None), ("12 !", None), (None, None)]
+
+    def kept(made):
+        return {r.text for r in corpus_pipeline.known_language(spark, spark.createDataFrame(made, "text string, lang string"), "").collect()}
+
+    assert kept(rows + clean + odd) == {text for text, _ in rows + clean}
+    assert kept(clean + odd) == {text for text, _ in clean + odd[:1]}
+
+
 def test_empty_tables(spark, rows):
     docs = spark.createDataFrame([], SCHEMA)
     assert exact_duplicates.mark_all(docs).isEmpty()
