@@ -1,12 +1,13 @@
 """Fingerprints of texts that tell which passages differ between two versions.
 
 A text's passages are its paragraphs and its pairs of neighbouring words, so that texts of a single
-paragraph can be told apart too. Each passage becomes a 64-bit digest, and the smallest digests
-stand for the text, so fingerprints have one size and any two can be compared. They are stored as an invertible Bloom lookup table:
-every digest is added to three cells, which hold a count, the combined digests and a combined
-check. Subtracting the cells of two versions leaves the digests that differ. Cells with a single
-digest left give it away, and taking it out of its other cells frees more. When no such cell is
-left before the end, the comparison starts again with a larger table.
+paragraph can be told apart too. Each distinct passage becomes a 64-bit digest, and all digests
+enter an invertible Bloom lookup table, whose size does not depend on the text, so any two can be
+compared: every digest is added to three cells, which hold a count, the combined digests and a
+combined check. Subtracting the cells of two versions leaves the digests that differ. Cells with a
+single digest left give it away, and taking it out of its other cells frees more. When no such cell
+is left before the end, the comparison starts again with tables sized by the expected difference,
+and doubles them until it succeeds.
 
 Everything is a column expression, so Spark evaluates it without Python.
 """
@@ -16,16 +17,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Digests kept of a text, and cells (a power of two) in each of a table's three parts: at first,
-# and on a retry.
-KEPT_DIGESTS = 16
-PART_CELLS = 32
-RETRY_CELLS = 128
+# A table has three parts of 2 ** PART_BITS cells. Larger ones, for a comparison that failed, are
+# sized by the difference of the SKETCH smallest digests.
+PART_BITS = 5
+SKETCH = 16
+_MOST_BITS = 23  # the highest part then uses a digest's last bit
 _ROUNDS = 12
 
 
 def passage_digests(text: Column) -> Column:
-    """The text's smallest passage digests, sorted; NULL counts as an empty text, which has some too."""
+    """The text's distinct passage digests, sorted; NULL counts as an empty text, which has some too."""
     text = F.coalesce(text, F.lit(""))
     paragraphs = F.transform(F.split(text, "\n+"), lambda p: F.xxhash64(p))
 
@@ -33,12 +34,7 @@ def passage_digests(text: Column) -> Column:
         return F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
 
     digests = F.concat(paragraphs, _first(F.split(text, r"\s+"), pairs))
-    return F.slice(F.array_sort(F.array_distinct(digests)), 1, KEPT_DIGESTS)
-
-
-def _cell_of(digest: Column, part: int, size: int) -> Column:
-    """A digest's cell in a part of the table; each part looks at bits of its own."""
-    return F.call_function("shiftrightunsigned", digest, F.lit(20 * part)).bitwiseAND(F.lit(size - 1))
+    return F.array_sort(F.array_distinct(digests))
 
 
 def _check(digest: Column) -> Column:
@@ -49,17 +45,38 @@ def _xor(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x))
 
 
-def table(digests: Column, size: int = PART_CELLS) -> Column:
-    """The lookup table of digests: an array of (n, digests, checks), three parts of ``size``."""
+def table(digests: Column, bits: Column | int = PART_BITS) -> Column:
+    """The lookup table of digests: an array of (n, digests, checks), three parts of 2 ** ``bits``."""
+    return _table(F.transform(digests, lambda d: F.struct(d.alias("digest"), F.lit(1).alias("side"))), bits)
+
+
+def _table(items: Column, bits: Column | int) -> Column:
+    """The table of (digest, side), where a side of -1 counts down. Each part looks at bits of its own."""
+    bits = F.lit(bits) if isinstance(bits, int) else bits
+
+    def part(items: Column, number: int) -> Column:
+        def halves(groups: Column, bit: Column) -> Column:
+            def side(group: Column, value: int) -> Column:
+                return F.filter(group, lambda item: F.getbit(item.digest, bit + 20 * number) == value)
+
+            return F.flatten(F.transform(groups, lambda group: F.array(side(group, 0), side(group, 1))))
+
+        groups = F.aggregate(F.sequence(bits - 1, F.lit(0), F.lit(-1)), F.array(items), halves)
+        return F.transform(groups, cell)
 
-    def cell(kept: Column, i: Column, part: int) -> Column:
-        held = F.filter(kept, lambda d: _cell_of(d, part, size) == i)
-        return _first(held, lambda h: _cell(F.size(h), _xor(h), _xor(F.transform(h, _check))))
+    def cell(held: Column) -> Column:
+        n = F.aggregate(held, F.lit(0), lambda total, item: total + item.side)
+        return _cell(n, _xor(held.digest), _xor(F.transform(held.digest, _check)))
 
-    def part(kept: Column, number: int) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: cell(kept, i, number))
+    return _first(items, lambda items: F.concat(*[part(items, number) for number in range(3)]))
 
-    return _first(digests, lambda kept: F.concat(*[part(kept, number) for number in range(3)]))
+
+def _minus(first: Column, second: Column) -> Column:
+    return F.zip_with(
+        first,
+        second,
+        lambda a, b: _cell(a.n - b.n, a.digests.bitwiseXOR(b.digests), a.checks.bitwiseXOR(b.checks)),
+    )
 
 
 def _cell(n: Column, digests: Column, checks: Column) -> Column:
@@ -80,46 +97,31 @@ def fingerprint(cells: Column) -> Column:
     return F.array_join(F.transform(cells, lambda c: F.concat(F.hex(c.n), F.lit("."), F.hex(c.digests), F.lit("."), F.hex(c.checks))), " ")
 
 
-def differing(first: Column, second: Column, size: int = PART_CELLS) -> Column:
+def differing(first: Column, second: Column, bits: Column | int = PART_BITS) -> Column:
     """What differs between two tables: (found, whole).
 
     ``found`` lists (digest, side), with side 1 for the first table and -1 for the second;
     ``whole`` tells whether every differing digest was recovered.
     """
-    left = F.zip_with(
-        first,
-        second,
-        lambda a, b: _cell(a.n - b.n, a.digests.bitwiseXOR(b.digests), a.checks.bitwiseXOR(b.checks)),
-    )
     nothing = F.array().cast("array<struct<digest:bigint,side:int>>")
 
     def round_(state: Column, _: Column) -> Column:
         alone = F.filter(state.cells, lambda c: (F.abs(c.n) == 1) & (_check(c.digests) == c.checks))
-        digests = F.array_distinct(F.transform(alone, lambda c: F.struct(c.digests.alias("digest"), c.n.alias("side"))))
+
+        def of_side(alone: Column, side: int) -> Column:
+            # Distinct numbers are found by hashing, distinct structs by comparing all pairs.
+            digests = F.array_distinct(F.filter(alone, lambda c: c.n == side).digests)
+            return F.transform(digests, lambda d: F.struct(d.alias("digest"), F.lit(side).alias("side")))
+
+        digests = _first(alone, lambda alone: F.concat(of_side(alone, 1), of_side(alone, -1)))
 
         def take_out(found: Column) -> Column:
-            def rest(part: int, c: Column, i: Column) -> Column:
-                here = F.filter(found, lambda f: _cell_of(f.digest, part, size) == i)
-                left = _first(
-                    here,
-                    lambda h: _cell(
-                        c.n - F.aggregate(h, F.lit(0), lambda a, f: a + f.side),
-                        c.digests.bitwiseXOR(_xor(h.digest)),
-                        c.checks.bitwiseXOR(_xor(F.transform(h.digest, _check))),
-                    ),
-                )
-                return left
-
-            def part_left(part: int) -> Column:
-                return F.transform(F.slice(state.cells, part * size + 1, size), lambda c, i: rest(part, c, i))
-
-            parts = [part_left(part) for part in range(3)]
-            taken = F.struct(F.concat(*parts).alias("cells"), F.concat(state.found, found).alias("found"))
+            taken = F.struct(_minus(state.cells, _table(found, bits)).alias("cells"), F.concat(state.found, found).alias("found"))
             return F.when(F.size(found) == 0, state).otherwise(taken)
 
         return _first(digests, take_out)
 
-    start = F.struct(left.alias("cells"), nothing.alias("found"))
+    start = F.struct(_minus(first, second).alias("cells"), nothing.alias("found"))
     end = F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, round_)
 
     def result(end: Column) -> Column:
@@ -129,19 +131,33 @@ def differing(first: Column, second: Column, size: int = PART_CELLS) -> Column:
     return _first(end, result)
 
 
-def likeness(first: Column, second: Column, first_table: Column, second_table: Column) -> Column:
-    """The share of common digests among those of two texts, 0 to 1, from their lookup tables.
+def _expected_bits(first: Column, second: Column) -> Column:
+    """The size of tables, as ``bits``, that the difference of two texts' digests should fit."""
+    low, other = F.slice(first, 1, SKETCH), F.slice(second, 1, SKETCH)
+    lowest = F.slice(F.array_sort(F.array_union(low, other)), 1, SKETCH)
+    common = F.size(F.array_intersect(F.array_intersect(low, other), lowest)) / F.size(lowest)
+    differ = (F.size(first) + F.size(second)) * (1 - common) / (1 + common)
+    return F.greatest(F.lit(PART_BITS + 1), F.ceil(F.log2(F.greatest(differ, F.lit(1.0)) / 1.5)).cast("int"))
 
-    The digests are used for their number, and to build larger tables when the comparison fails.
-    """
 
-    def share(result: Column) -> Column:
-        kept = F.size(first) + F.size(second)
-        differ = F.least(F.size(result.found), kept)
-        return (kept - differ) / (kept + differ)
+def compare(first: Column, second: Column, first_table: Column, second_table: Column) -> Column:
+    """``differing`` of two texts' tables, or of larger ones built from their digests if that fails."""
 
-    def again(result: Column) -> Column:
-        larger = differing(table(first, RETRY_CELLS), table(second, RETRY_CELLS), RETRY_CELLS)
-        return F.when(result.whole, share(result)).otherwise(_first(larger, share))
+    def grow(result: Column) -> Column:
+        def again(last: Column, bits: Column) -> Column:
+            return F.when(last.whole, last).otherwise(differing(table(first, bits), table(second, bits), bits))
+
+        sizes = F.sequence(_expected_bits(first, second), F.lit(_MOST_BITS))
+        return F.when(result.whole, result).otherwise(F.aggregate(sizes, result, again))
+
+    return _first(differing(first_table, second_table), grow)
+
+
+def likeness(first: Column, second: Column, first_table: Column, second_table: Column) -> Column:
+    """The share of common digests among those of two texts, 0 to 1, from their lookup tables."""
+
+    def share(result: Column) -> Column:
+        total, differ = F.size(first) + F.size(second), F.size(result.found)
+        return (total - differ) / (total + differ)
 
-    return _first(differing(first_table, second_table), again)
+    return _first(compare(first, second, first_table, second_table), share)

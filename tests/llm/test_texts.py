@@ -66,6 +66,19 @@ def test_likeness_of_texts(spark):
     assert 0.7 < similar <= 1 and 0 <= short < 1
 
 
+def test_every_changed_passage_of_a_long_text_is_recovered(spark):
+    paragraphs = [" ".join(f"w{i}x{j}" for j in range(20)) for i in range(50)]
+    edits = [[*paragraphs[:i], f"edited {i}", *paragraphs[i + 1 :]] for i in range(0, 50, 7)] + [["quite", "another"]]
+    rows = [("\n".join(paragraphs), "\n".join(edit), list(set(paragraphs) - set(edit))) for edit in edits]
+    docs = spark.createDataFrame(rows, "a string, b string, gone array<string>")
+    digests = docs.select(*[fingerprints.passage_digests(F.col(c)).alias(c) for c in "ab"], F.transform("gone", lambda p: F.xxhash64(p)).alias("gone"))
+    a, b = F.col("a"), F.col("b")
+    found = digests.select("*", fingerprints.compare(a, b, fingerprints.table(a), fingerprints.table(b)).alias("r")).collect()
+    for row in found:
+        assert row.r.whole and set(row.gone) <= {d for d, side in row.r.found if side == 1}
+        assert {d for d, _ in row.r.found} == set(row.a) ^ set(row.b)
+
+
 def test_blocks_of_broken_markup():
     html = "<div class='a b'>x &amp; y<p>one<b> two<br>three<p>four <a href='>'>five</a><script>if (a<b) '</p>'</script></div>six<!-- no --><p>&eacute; </p"
     assert [b.text for b in read_blocks(html)] == ["x & y", "one two three", "four five", "six", "é"]
