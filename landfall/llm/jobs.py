@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import exact_duplicates, language, mixing, near_duplicates, packing, page_text, repeated_spans, token_files
+from landfall.llm import collocations, exact_duplicates, language, mixing, near_duplicates, packing, page_text, repeated_spans, token_files
 from landfall.llm.tokens import vocabulary_path
 from landfall.storage import read_table, run_folder
 
@@ -70,3 +70,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = page_text.extract(read_table(spark, folder, "pages"), page_text.trained_model())
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together more often than apart."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
