@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import collocations, exact_duplicates, language, mixing, near_duplicates, packing, page_text, repeated_spans, token_files
+from landfall.llm import collocations, exact_duplicates, language, mixing, near_duplicates, packing, page_text, quality, repeated_spans, token_files
 from landfall.llm.tokens import vocabulary_path
 from landfall.storage import read_table, run_folder
 
@@ -75,3 +75,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words occur together more often than apart."""
     return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = quality.train(docs, read_table(spark, folder, "labels").filter(~held_out))
+    return quality.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
