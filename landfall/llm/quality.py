@@ -23,7 +23,7 @@ GRAM_CELLS = 4096
 SHAPE_CELLS = 6 * 6 * 2 * 3
 CELLS = GRAM_CELLS + SHAPE_CELLS
 DIMENSIONS = 32
-NEIGHBOURS = 15
+NEIGHBOURS = 5  # few, so that rare kinds of bad texts win their votes
 # Labelled texts of each label at most, as expected values; rarer labels give all they have.
 SAMPLE_ROWS = 2000
 BLOCK_ROWS = 256
