@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import collocations, exact_duplicates, language, mixing, near_duplicates, packing, page_text, quality, repeated_spans, token_files
+from landfall.llm import collocations, exact_duplicates, language, mixing, near_duplicates, packing, page_text, quality, repeated_spans, token_alignment, token_files
 from landfall.llm.tokens import vocabulary_path
 from landfall.storage import read_table, run_folder
 
@@ -83,3 +83,8 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     model = quality.train(docs, read_table(spark, folder, "labels").filter(~held_out))
     return quality.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return token_alignment.align(read_table(spark, folder, "documents"), vocabulary_path(), token_alignment.pieces_path())
