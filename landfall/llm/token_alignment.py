@@ -38,12 +38,16 @@ from landfall.storage import run_folder, write_table
 
 PIECES_FILE = "piece_bpe_32k.model"
 INDEX_PAIRS = 4_000_000  # pairs of one division, on average: 16 bytes each in every task
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
 REMEMBERED_PAIRS = 2_000_000
 BLOCK_CHARACTERS = 4_000_000
+LONG_WORD = 100_000  # characters; such words are encoded on their own
 FAN = 16  # vectors that a task of the tree adds up
 _FIRST = 1 << 32  # a pair is the first id times this, plus the second
 
+# How the first vocabulary splits a text before it joins characters: the usual byte-level pattern.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _ODD = re.compile(r" (?:(?<=\s )|\s|\Z)")  # a space beside white space, or at the end
 _WORD = re.compile(r"(?<=\S)(?= \S)")
 
@@ -59,30 +63,50 @@ def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)
 
 
+class Numbering(dict):
+    """Numbers keys from 0 in the order in which they are first asked for."""
+
+    def __missing__(self, key) -> int:
+        number = self[key] = len(self)
+        return number
+
+    def of(self, keys: list) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, keys), np.int64, len(keys))
+
+
 class Aligner:
     """Aligns texts word by word and remembers the words.
 
-    ``pairs`` numbers the linked pairs met so far, in order.
+    ``pairs`` numbers the linked pairs met so far.
     """
 
     def __init__(self, vocabulary: str, pieces: str):
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
 
         encoder = TokenEncoder(vocabulary)
         self.first, self.second = encoder.tokenizer, SentencePieceProcessor(model_file=pieces)
         byte_of = {ord(name): byte for byte, name in encoder.byte_names.items()}
-        self.first_bytes = {i: token.translate(byte_of).encode("latin-1", "replace") for token, i in self.first.get_vocab().items()}
-        self.second_bytes = {
-            i: bytes([int(name[3:5], 16)]) if self.second.is_byte(i) else name.replace("▁", " ").encode()
+        names = [self.first.id_to_token(i) for i in range(self.first.get_vocab_size())]
+        first = [name.translate(byte_of).encode("latin-1", "replace") for name in names]
+        special = self.first.get_added_tokens_decoder()
+        ranks = {token: i for i, token in enumerate(first) if i not in special}
+        # The same vocabulary in a library that encodes many words at once much faster.
+        self.fast = Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        second = [
+            bytes([int(name[3:5], 16)]) if self.second.is_byte(i) else name.replace("▁", " ").encode()
             for i in range(self.second.get_piece_size())
             for name in [self.second.id_to_piece(i)]
-        }
+        ]
+        self.tokens = [pa.array(tokens, pa.binary()) for tokens in (first, second)]
+        self.lengths = [np.array(list(map(len, tokens))) for tokens in (first, second)]
+        # Each id as text, followed by a comma or by what ends its part of a group.
+        self.names = pa.array([f"{i}{mark}" for tokens, end in ((first, "|"), (second, ";")) for i in range(len(tokens)) for mark in ("," + end)])
         self.clear()
 
     def clear(self) -> None:
-        self.words: dict[str, int] = {}
-        self.pairs: dict[int, int] = {}
-        self.groups: list[str] = []  # of each word, as text
+        self.words, self.pairs = Numbering(), Numbering()
+        self.groups: list[bytes] = []  # of each word, as text
         self.sizes = np.zeros((0, 4), np.int64)  # first tokens, second tokens, groups, links; -1 if the bytes differ
         self.starts, self.links = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
@@ -91,62 +115,86 @@ class Aligner:
 
     def numbers(self, texts: list[str | None]) -> list[np.ndarray]:
         """The number of each word in each text; none for texts that have no tokens."""
-        cut = []
+        found = []
         for text in texts:
             if not text:
-                cut.append([])
+                words = []
             elif text[0] == " " or _ODD.search(text):
-                cut.append([word[1:] for word in _WORD.split(" " + text)])
+                words = [word[1:] for word in _WORD.split(" " + text)]
             else:
-                cut.append(text.split(" "))
-        known = self.words
-        new = list(dict.fromkeys(word for words in cut for word in words if word not in known))
-        for at in range(0, len(new), 50_000):
-            self._learn(new[at : at + 50_000])
-        found = [np.array([known[word] for word in words], np.int64) for words in cut]
+                words = text.split(" ")
+            found.append(self.words.of(words))
+        while len(self.groups) < len(self.words):
+            self._learn(list(islice(self.words, len(self.groups), len(self.groups) + 50_000)))
         return [n if (self.sizes[n, 0] >= 0).all() else n[:0] for n in found]
 
+    def _first_ids(self, words: list[str], raw: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in the first vocabulary, and how many each has."""
+        plain = np.array([0 < len(word) < LONG_WORD and not word[0].isspace() and not word[-1].isspace() for word in words])
+        together = self.fast.encode_ordinary(" " + " ".join([word for word, fit in zip(words, plain) if fit])) if plain.any() else []
+        together = np.array(together, np.int64)
+        ends = np.cumsum(self.lengths[0][together])
+        stops = np.searchsorted(ends, np.cumsum([len(text) for text, fit in zip(raw, plain) if fit]), side="right")
+        counts = np.zeros(len(words), np.int64)
+        counts[plain] = np.diff(stops, prepend=0)
+        others = np.flatnonzero(~plain)
+        alone = [self.first.encode(" " + words[i], add_special_tokens=False).ids for i in others]
+        counts[others] = list(map(len, alone))
+        ids, of_plain = np.zeros(counts.sum(), np.int64), np.repeat(plain, counts)
+        ids[of_plain] = together
+        ids[~of_plain] = np.fromiter(chain.from_iterable(alone), np.int64)
+        return ids, counts
+
+    def _same_bytes(self, side: int, ids: np.ndarray, counts: np.ndarray, raw: list[bytes]) -> np.ndarray:
+        """Whether the tokens of each word spell it."""
+        spelled = self.tokens[side].take(pa.array(ids)).buffers()[2]
+        spelled = spelled.to_pybytes() if spelled else b""
+        stops = np.append(0, np.cumsum(self.lengths[side][ids]))[np.cumsum(counts)].tolist()
+        return np.array([spelled[i:j] == text for i, j, text in zip([0, *stops], stops, raw)])
+
     def _learn(self, words: list[str]) -> None:
-        first = [e.ids for e in self.first.encode_batch_fast([" " + word for word in words], add_special_tokens=False)]
-        second = self.second.encode(words, num_threads=1)
         raw = [b" " + word.encode("utf-8", "surrogatepass") for word in words]
-        same = [
-            b"".join(map(self.first_bytes.get, a)) == b"".join(map(self.second_bytes.get, b)) == text
-            for a, b, text in zip(first, second, raw)
-        ]
-        fit = np.flatnonzero(same)
-        first, second = [first[i] for i in fit], [second[i] for i in fit]
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (first, second))
+        second = self.second.encode(words, num_threads=1)
+        b, b_counts = np.fromiter(chain.from_iterable(second), np.int64), np.array(list(map(len, second)))
+        a, a_counts = self._first_ids(words, raw)
+        same = self._same_bytes(0, a, a_counts, raw) & self._same_bytes(1, b, b_counts, raw)
+        a, b = a[np.repeat(same, a_counts)], b[np.repeat(same, b_counts)]
+        a_counts, b_counts = a_counts[same], b_counts[same]
+
         # The words stand one after the other, so one merge of all token ends aligns them.
-        a_ends = np.cumsum([len(self.first_bytes[i]) for i in a.tolist()], dtype=np.int64)
-        b_ends = np.cumsum([len(self.second_bytes[i]) for i in b.tolist()], dtype=np.int64)
-        word_ends = np.cumsum([len(raw[i]) for i in fit], dtype=np.int64)
-        cuts, shared = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends, assume_unique=True)
-        keys = a[np.searchsorted(a_ends, cuts)] * _FIRST + b[np.searchsorted(b_ends, cuts)]
-        distinct, which = np.unique(keys, return_inverse=True)
-        pairs = self.pairs
-        numbered = np.array([pairs.setdefault(key, len(pairs)) for key in distinct.tolist()], np.int32)
-
-        a_names, b_names = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        a_stops, b_stops = (np.searchsorted(ends, shared, side="right").tolist() for ends in (a_ends, b_ends))
-        texts = [
-            f"{','.join(a_names[i:j])}|{','.join(b_names[k:m])}"
-            for i, j, k, m in zip([0, *a_stops], a_stops, [0, *b_stops], b_stops)
-        ]
+        a_ends, b_ends = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
+        word_ends = np.cumsum(np.array(list(map(len, raw)))[same])
+        ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        again = np.diff(ends, prepend=-1) == 0
+        cuts, shared = ends[~again], ends[again]
+        keys = pa.array(a[np.searchsorted(a_ends, cuts)] * _FIRST + b[np.searchsorted(b_ends, cuts)]).dictionary_encode()
+        links = self.pairs.of(keys.dictionary.to_pylist()).astype(np.int32)[keys.indices.to_numpy()]
         group_stops, link_stops = (np.searchsorted(ends, word_ends, side="right") for ends in (shared, cuts))
-        groups = [""] * len(words)
-        for i, start, stop in zip(fit.tolist(), [0, *group_stops.tolist()], group_stops.tolist()):
-            groups[i] = ";".join(texts[start:stop])
 
         sizes = np.full((len(words), 4), -1)
-        sizes[fit] = np.stack([list(map(len, first)), list(map(len, second)), np.diff(group_stops, prepend=0), np.diff(link_stops, prepend=0)], axis=1)
+        sizes[same] = np.stack([a_counts, b_counts, np.diff(group_stops, prepend=0), np.diff(link_stops, prepend=0)], axis=1)
         starts = np.zeros(len(words), np.int64)
-        starts[fit] = np.append(0, link_stops)[:-1] + len(self.links)
-        known = len(self.words)
-        self.words.update(zip(words, range(known, known + len(words))))
-        self.groups += groups
+        starts[same] = np.append(0, link_stops)[:-1] + len(self.links)
+        groups = np.full(len(words), b"", object)
+        groups[same] = self._group_texts(a, b, *(np.searchsorted(ends, shared, side="right") for ends in (a_ends, b_ends)), a_counts + b_counts)
+        self.groups += groups.tolist()
         self.sizes, self.starts = np.concatenate([self.sizes, sizes]), np.concatenate([self.starts, starts])
-        self.links = np.concatenate([self.links, numbered[which]])
+        self.links = np.concatenate([self.links, links])
+
+    def _group_texts(self, a: np.ndarray, b: np.ndarray, a_stops: np.ndarray, b_stops: np.ndarray, counts: np.ndarray) -> list[bytes]:
+        """The groups of each word as ``a1,a2|b1;a3|b2``, from where each group's tokens stop."""
+        codes = np.zeros(len(a) + len(b), np.int64)
+        a_sizes, b_sizes = np.diff(a_stops, prepend=0), np.diff(b_stops, prepend=0)
+        a_last, b_last = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        a_last[a_stops - 1] = b_last[b_stops - 1] = 1
+        codes[np.arange(len(a)) + np.repeat(b_stops - b_sizes, a_sizes)] = 2 * a + a_last
+        codes[np.arange(len(b)) + np.repeat(a_stops, b_sizes)] = 2 * (len(self.lengths[0]) + b) + b_last
+        names = self.names.take(pa.array(codes))
+        if not len(names):
+            return []
+        _, places, text = names.buffers()
+        text, stops = text.to_pybytes(), np.frombuffer(places, np.int32)[np.cumsum(counts)].tolist()
+        return [text[i : j - 1] for i, j in zip([0, *stops], stops)]
 
     def links_of(self, numbers: np.ndarray) -> np.ndarray:
         """The pair number of every link of a text, given the numbers of its words."""
@@ -291,8 +339,8 @@ def _looked_up(docs: DataFrame, index: PairIndex, files: tuple[str, str]) -> Dat
             rows = []
             for words in numbers:
                 links = known.links_of(words)
-                groups = ";".join([known.groups[i] for i in words.tolist()])
-                digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+                groups = b";".join([known.groups[i] for i in words.tolist()])
+                digest = hashlib.sha256(groups).hexdigest() if groups else ""
                 rows.append((*known.sizes[words].sum(axis=0).tolist(), int(highs[links].sum()), int(counts[links].sum()), digest))
             columns = [pa.array(c, pa.string() if i == 6 else pa.int64()) for i, c in enumerate(zip(*rows))]
             for i, earlier in ((4, 2), (5, 3)):
