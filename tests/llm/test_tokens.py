@@ -90,6 +90,20 @@ def test_patterns_hold_every_piece_with_little_waste():
     patterns = cutting_stock.plan(demand)
     assert (sum(p * c for p, c in patterns) >= demand).all()
     assert all(p @ np.arange(1, 65) <= 64 for p, _ in patterns)
-    # Pieces over half a sequence never share one.
-    least = max(-(-int(demand @ np.arange(1, 65)) // 64), int(demand[32:].sum()))
-    assert sum(c for _, c in patterns) <= 1.01 * least + 1
+    assert sum(c for _, c in patterns) <= 1.01 * least_sequences(demand) + 1
+
+
+def least_sequences(demand):
+    """A lower bound of the linear program: pieces of over half a sequence never share one.
+
+    Those short enough to leave ``k`` tokens free take in pieces of at least ``k`` tokens; what
+    doesn't fit there needs sequences of its own. Every ``k`` gives a bound.
+    """
+    size = len(demand)
+    lengths = np.arange(1, size + 1)
+    tokens, bounds = demand * lengths, []
+    for k in range(size // 2 + 1):
+        full, open_, small = lengths > size - k, (lengths > size / 2) & (lengths <= size - k), (lengths >= k) & (lengths <= size / 2)
+        free = demand[open_].sum() * size - tokens[open_].sum()
+        bounds.append(demand[full | open_].sum() + max(0, -(-int(tokens[small].sum() - free) // size)))
+    return max(bounds)
