@@ -12,7 +12,7 @@ from landfall.functions.sql_functions import (
 )
 from landfall.operators.keys import Sequence
 from landfall.operators.merge import literal_rows
-from landfall.plans import geo_trails, orders, shop, stage_loads
+from landfall.plans import documents, geo_trails, orders, shop, stage_loads
 from landfall.plans.stage_jobs import landed
 from landfall.storage import read_table, replace_table, run_folder, write_table
 
@@ -64,6 +64,13 @@ def order_intake(spark: SparkSession, folder: str) -> DataFrame:
     return new
 
 
+def order_nutrition(spark: SparkSession, folder: str) -> DataFrame:
+    """Calories and sugar of every submitted order that the intake accepts."""
+    fruits = _t(spark, folder, "fruit_options")
+    answers = documents.fruit_answers(fruits, _t(spark, folder, "landed_files"))
+    return orders.order_nutrition(_t(spark, folder, "order_picks"), fruits, answers)
+
+
 def insert_orders(spark: SparkSession, folder: str, rows: list[tuple], columns: list[str]) -> DataFrame:
     """Append orders given as literal values to a copy of the order table; return the table.
 

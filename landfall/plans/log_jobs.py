@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.merge import delete_rows
-from landfall.plans import logs, sessions
+from landfall.plans import log_archive, logs, presence, sessions
 from landfall.sources import game_logs as gl
 from landfall.storage import read_table, replace_table, run_folder, write_table
 
@@ -227,3 +227,14 @@ def session_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.length_quantiles(merged_events(spark, folder))
 
 
+
+
+def players_online(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour, how many gamers were online and the most at one moment."""
+    return presence.players_online(_records(spark, folder))
+
+
+def compact_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the landed records by landing day and sum up what each day holds."""
+    archive = log_archive.archive_days(_records(spark, folder), run_folder(spark, "log-archive"))
+    return log_archive.archived_days(archive)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.plans import documents, stage_loads
+from landfall.plans import documents, library, raw_documents, stage_loads
 from landfall.storage import read_table, run_folder, write_table
 
 
@@ -112,3 +112,15 @@ def fruit_search_terms_update(spark: SparkSession, folder: str) -> DataFrame:
 
 def fruit_api_enrich(spark: SparkSession, folder: str) -> DataFrame:
     return documents.fruit_answers(read_table(spark, folder, "fruit_options"), landed(spark, folder))
+
+
+def json_raw_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole post and book documents, with unreadable files reported beside the table."""
+    run, stage = run_folder(spark, "raw-documents"), landed(spark, folder)
+    stage = stage.filter(F.col("file_name").startswith(documents.POSTS) | F.col("file_name").startswith(documents.BOOKS))
+    return raw_documents.load_documents(stage, f"{run}/documents", f"{run}/rejected")
+
+
+def library_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Book, author and link tables from the landed book documents, joined back."""
+    return library.load_books(landed(spark, folder), run_folder(spark, "library"))

@@ -69,6 +69,9 @@ ENHANCED_SCHEMA = T.StructType(
     ]
 )
 
+# Spark skips files that are older than the newest one by more than this: ten thousand years.
+ANY_AGE = "3650000d"
+
 # Gamers are hashed into this many buckets; a merge batch re-pairs the events of the buckets its
 # new rows touch, reading only those partitions of the session table.
 SESSION_BUCKETS = 256
@@ -140,7 +143,7 @@ def landed_records(spark: SparkSession, landing: str, max_files_per_batch: int |
         spark.readStream.format("text")
         .option("wholetext", True)
         .option("recursiveFileLookup", True)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", ANY_AGE)
     )
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
@@ -309,7 +312,7 @@ def ensure_raw_table(spark: SparkSession, p: Pipeline) -> None:
 def new_raw_rows(spark: SparkSession, p: Pipeline) -> DataFrame:
     """Stream of raw rows added since the merge hop last ran."""
     ensure_raw_table(spark, p)
-    return spark.readStream.schema(RAW_SCHEMA).option("maxFileAge", "3650d").parquet(p.raw)
+    return spark.readStream.schema(RAW_SCHEMA).option("maxFileAge", ANY_AGE).parquet(p.raw)
 
 
 def start_merge(
