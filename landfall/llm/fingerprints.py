@@ -1,163 +1,158 @@
 """Fingerprints of texts that tell which passages differ between two versions.
 
-A text's passages are its paragraphs and its pairs of neighbouring words, so that texts of a single
-paragraph can be told apart too. Each distinct passage becomes a 64-bit digest, and all digests
-enter an invertible Bloom lookup table, whose size does not depend on the text, so any two can be
-compared: every digest is added to three cells, which hold a count, the combined digests and a
-combined check. Subtracting the cells of two versions leaves the digests that differ. Cells with a
-single digest left give it away, and taking it out of its other cells frees more. When no such cell
-is left before the end, the comparison starts again with tables sized by the expected difference,
-and doubles them until it succeeds.
-
-Everything is a column expression, so Spark evaluates it without Python.
+A text's passages are its paragraphs, and long ones are cut into runs of words, so that texts of a
+single paragraph can be told apart too. Each distinct passage becomes a 64-bit digest, and all
+digests enter an invertible Bloom lookup table: every digest is added to three cells, which hold a
+count, the combined digests and a combined check. A fingerprint is such a table of fixed size.
+
+Two versions are compared by subtracting the cells of their tables, which leaves the digests that
+differ. Cells with a single digest left give it away, and taking it out of its other cells frees
+more. A fingerprint of fixed size can only give back a few, so a comparison makes larger tables of
+the same kind, sized by the expected difference, and starts again with twice the cells where some
+digests can't be recovered.
+
+Everything is an expression or aggregation of Spark's own, without Python. The cells of a pair stay
+in one partition, so that no round of the recovery moves them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A table has three parts of 2 ** PART_BITS cells. Larger ones, for a comparison that failed, are
-# sized by the difference of the SKETCH smallest digests.
-PART_BITS = 5
-SKETCH = 16
-_MOST_BITS = 23  # the highest part then uses a digest's last bit
-_ROUNDS = 12
+from landfall.storage import run_folder, write_table
 
+# A fingerprint has three parts of 2 ** PART_BITS cells.
+PART_BITS = 3
+SKETCH = 16  # smallest digests, from which the difference of two texts is estimated
+PASSAGE_CHARACTERS = 200
+TASK_DIGESTS = 200_000  # compared in one task, about
+_SLICE = 20  # bits of a digest that place it in one part
+_ROUNDS = 3
 
-def passage_digests(text: Column) -> Column:
-    """The text's distinct passage digests, sorted; NULL counts as an empty text, which has some too."""
-    text = F.coalesce(text, F.lit(""))
-    paragraphs = F.transform(F.split(text, "\n+"), lambda p: F.xxhash64(p))
-
-    def pairs(words: Column) -> Column:
-        return F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
 
-    digests = F.concat(paragraphs, _first(F.split(text, r"\s+"), pairs))
-    return F.array_sort(F.array_distinct(digests))
+def passage_digests(text: Column) -> Column:
+    """The text's distinct passage digests, sorted; NULL counts as an empty text, which has one too."""
+    # Only an empty text has an empty passage.
+    passage = rf"(?!\z)[^\n]{{0,{PASSAGE_CHARACTERS}}}+(?:\n+|\S*+(?:\s|\z))|\A\z"
+    passages = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(passage), F.lit(0))
+    return F.array_sort(F.array_distinct(F.transform(passages, lambda p: F.xxhash64(p))))
 
 
 def _check(digest: Column) -> Column:
-    return F.xxhash64(digest).bitwiseAND(F.lit(0xFFFF))
-
-
-def _xor(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x))
-
-
-def table(digests: Column, bits: Column | int = PART_BITS) -> Column:
-    """The lookup table of digests: an array of (n, digests, checks), three parts of 2 ** ``bits``."""
-    return _table(F.transform(digests, lambda d: F.struct(d.alias("digest"), F.lit(1).alias("side"))), bits)
-
-
-def _table(items: Column, bits: Column | int) -> Column:
-    """The table of (digest, side), where a side of -1 counts down. Each part looks at bits of its own."""
-    bits = F.lit(bits) if isinstance(bits, int) else bits
-
-    def part(items: Column, number: int) -> Column:
-        def halves(groups: Column, bit: Column) -> Column:
-            def side(group: Column, value: int) -> Column:
-                return F.filter(group, lambda item: F.getbit(item.digest, bit + 20 * number) == value)
-
-            return F.flatten(F.transform(groups, lambda group: F.array(side(group, 0), side(group, 1))))
-
-        groups = F.aggregate(F.sequence(bits - 1, F.lit(0), F.lit(-1)), F.array(items), halves)
-        return F.transform(groups, cell)
-
-    def cell(held: Column) -> Column:
-        n = F.aggregate(held, F.lit(0), lambda total, item: total + item.side)
-        return _cell(n, _xor(held.digest), _xor(F.transform(held.digest, _check)))
-
-    return _first(items, lambda items: F.concat(*[part(items, number) for number in range(3)]))
-
-
-def _minus(first: Column, second: Column) -> Column:
-    return F.zip_with(
-        first,
-        second,
-        lambda a, b: _cell(a.n - b.n, a.digests.bitwiseXOR(b.digests), a.checks.bitwiseXOR(b.checks)),
-    )
+    return F.xxhash64(digest).bitwiseAND(F.lit(0xFFFFFFFF))
 
 
-def _cell(n: Column, digests: Column, checks: Column) -> Column:
-    return F.struct(n.cast("int").alias("n"), digests.alias("digests"), checks.alias("checks"))
-
-
-def _first(value: Column, use) -> Column:
-    """``use(value)``, with the value computed once however often ``use`` refers to it.
-
-    Spark may put the expression behind a column in its place, also inside a function that runs for
-    every element; a lambda's argument is safe from that.
-    """
-    return F.element_at(F.transform(F.array(value), use), 1)
+def _expected_bits(first: Column, second: Column) -> Column:
+    """The size of tables, as ``bits``, that the difference of two texts' digests should fit."""
+    low, other = F.slice(first, 1, SKETCH), F.slice(second, 1, SKETCH)
+    lowest = F.slice(F.array_sort(F.array_union(low, other)), 1, SKETCH)
+    common = F.try_divide(F.size(F.array_intersect(F.array_intersect(low, other), lowest)), F.size(lowest))
+    differ = (F.size(first) + F.size(second)) * (1 - common) / (1 + common)
+    # Roomy tables take few rounds, and cells without digests cost nothing.
+    return F.greatest(F.lit(PART_BITS), F.ceil(F.log2(F.greatest(differ * 2, F.lit(1.0)))).cast("int"))
 
 
-def fingerprint(cells: Column) -> Column:
-    """A lookup table as text: count, digests and checks of each cell in hexadecimal."""
-    return F.array_join(F.transform(cells, lambda c: F.concat(F.hex(c.n), F.lit("."), F.hex(c.digests), F.lit("."), F.hex(c.checks))), " ")
+# Rows of a comparison: a cell, a digest just recovered, and one that has left its cells.
+_CELL, _NEW, _FOUND = 0, 1, 2
+_KEY = ["pair", "bits", "kind", "id"]
 
 
-def differing(first: Column, second: Column, bits: Column | int = PART_BITS) -> Column:
-    """What differs between two tables: (found, whole).
+def _row(kind: int | Column, id_: Column, n: Column, digests: Column, checks: Column) -> Column:
+    columns = {"kind": F.lit(kind), "id": id_, "n": n, "digests": digests, "checks": checks}
+    return F.struct(*[column.cast("long").alias(name) for name, column in columns.items()])
 
-    ``found`` lists (digest, side), with side 1 for the first table and -1 for the second;
-    ``whole`` tells whether every differing digest was recovered.
-    """
-    nothing = F.array().cast("array<struct<digest:bigint,side:int>>")
 
-    def round_(state: Column, _: Column) -> Column:
-        alone = F.filter(state.cells, lambda c: (F.abs(c.n) == 1) & (_check(c.digests) == c.checks))
+def _cells_of(digest: Column, n: Column) -> list[Column]:
+    """The three cells of a digest, one in each part."""
+    mask = F.expr("shiftleft(1L, bits) - 1")
+    places = [F.shiftright(digest, _SLICE * part).bitwiseAND(mask) + (part << _SLICE) for part in range(3)]
+    return [_row(_CELL, place, n, digest, _check(digest)) for place in places]
 
-        def of_side(alone: Column, side: int) -> Column:
-            # Distinct numbers are found by hashing, distinct structs by comparing all pairs.
-            digests = F.array_distinct(F.filter(alone, lambda c: c.n == side).digests)
-            return F.transform(digests, lambda d: F.struct(d.alias("digest"), F.lit(side).alias("side")))
 
-        digests = _first(alone, lambda alone: F.concat(of_side(alone, 1), of_side(alone, -1)))
+def _summed(rows: DataFrame) -> DataFrame:
+    """Cells with all that was added to them; those left empty go."""
+    xor = [F.bit_xor(name).alias(name) for name in ("digests", "checks")]
+    return rows.groupBy(*_KEY).agg(F.sum("n").alias("n"), *xor).filter("kind != 0 or n != 0 or digests != 0 or checks != 0")
 
-        def take_out(found: Column) -> Column:
-            taken = F.struct(_minus(state.cells, _table(found, bits)).alias("cells"), F.concat(state.found, found).alias("found"))
-            return F.when(F.size(found) == 0, state).otherwise(taken)
 
-        return _first(digests, take_out)
+def fingerprint(digests: Column) -> Column:
+    """The lookup table of a text's digests, as text: count, digests and checks of each cell in hexadecimal."""
 
-    start = F.struct(_minus(first, second).alias("cells"), nothing.alias("found"))
-    end = F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, round_)
+    def xor(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x))
 
-    def result(end: Column) -> Column:
-        whole = ~F.exists(end.cells, lambda c: (c.n != 0) | (c.digests != 0))
-        return F.struct(end.found.alias("found"), whole.alias("whole"))
+    def cell(part: int, place: int) -> Column:
+        held = F.filter(digests, lambda d: F.shiftright(d, _SLICE * part).bitwiseAND(F.lit(2**PART_BITS - 1)) == place)
+        # As a lambda's argument the digests are found once, not once for each use.
+        texts = F.transform(F.array(held), lambda h: F.concat_ws(".", F.hex(F.size(h)), F.hex(xor(h)), F.hex(xor(F.transform(h, _check)))))
+        return texts[0]
 
-    return _first(end, result)
+    return F.concat_ws(" ", *[cell(part, place) for part in range(3) for place in range(2**PART_BITS)])
 
 
-def _expected_bits(first: Column, second: Column) -> Column:
-    """The size of tables, as ``bits``, that the difference of two texts' digests should fit."""
-    low, other = F.slice(first, 1, SKETCH), F.slice(second, 1, SKETCH)
-    lowest = F.slice(F.array_sort(F.array_union(low, other)), 1, SKETCH)
-    common = F.size(F.array_intersect(F.array_intersect(low, other), lowest)) / F.size(lowest)
-    differ = (F.size(first) + F.size(second)) * (1 - common) / (1 + common)
-    return F.greatest(F.lit(PART_BITS + 1), F.ceil(F.log2(F.greatest(differ, F.lit(1.0)) / 1.5)).cast("int"))
+def _tables(texts: DataFrame, items: Column) -> DataFrame:
+    """The cells of (pair, bits), from an array of their (digest, side); a side of -1 counts down."""
+    # The outer form, as Spark would evaluate the array of the other one three times to leave out empty ones.
+    rows = texts.select("pair", "bits", F.inline_outer(items)).filter("digest is not null")
+    return _summed(rows.select("pair", "bits", F.inline_outer(F.array(*_cells_of(F.col("digest"), F.col("side"))))))
 
 
-def compare(first: Column, second: Column, first_table: Column, second_table: Column) -> Column:
-    """``differing`` of two texts' tables, or of larger ones built from their digests if that fails."""
+def _items(digests: str, side: int) -> Column:
+    return F.transform(digests, lambda d: F.struct(d.alias("digest"), F.lit(side).alias("side")))
 
-    def grow(result: Column) -> Column:
-        def again(last: Column, bits: Column) -> Column:
-            return F.when(last.whole, last).otherwise(differing(table(first, bits), table(second, bits), bits))
 
-        sizes = F.sequence(_expected_bits(first, second), F.lit(_MOST_BITS))
-        return F.when(result.whole, result).otherwise(F.aggregate(sizes, result, again))
+def _peeled(rows: DataFrame) -> DataFrame:
+    """Take the digests that stand alone in a cell out of all their cells."""
+    itself = F.struct("kind", "id", "n", "digests", "checks")
+    zero = F.lit(0)
+    alone = (F.col("kind") == _CELL) & (F.abs("n") == 1) & (_check(F.col("digests")) == F.col("checks"))
+    new = _row(_NEW, F.col("digests"), F.col("n"), zero, zero)
+    rows = rows.select("pair", "bits", F.inline_outer(F.when(alone, F.array(itself, new)).otherwise(F.array(itself))))
+    # A digest may stand alone in several cells.
+    rows = rows.groupBy(*_KEY).agg(*[F.first(name).alias(name) for name in ("n", "digests", "checks")])
+    found = _row(_FOUND, F.col("id"), F.col("n"), zero, zero)
+    taken = F.array(found, *_cells_of(F.col("id"), -F.col("n")))
+    return _summed(rows.select("pair", "bits", F.inline_outer(F.when(F.col("kind") == _NEW, taken).otherwise(F.array(itself)))))
 
-    return _first(differing(first_table, second_table), grow)
 
+def _attempt(pairs: DataFrame, tasks: int) -> DataFrame:
+    """The digests recovered from tables of 2 ** ``bits`` cells a part, and the cells that are left."""
+    sized = pairs.select("pair", "bits", "first", "second").repartition(tasks, "pair")
+    rows = _tables(sized, F.concat(_items("first", 1), _items("second", -1)))
+    for _ in range(_ROUNDS):
+        rows = _peeled(rows)
+    return rows.select("pair", (F.col("kind") == _FOUND).alias("found"), F.col("id").alias("digest"), F.col("n").cast("int").alias("side"))
 
-def likeness(first: Column, second: Column, first_table: Column, second_table: Column) -> Column:
-    """The share of common digests among those of two texts, 0 to 1, from their lookup tables."""
 
-    def share(result: Column) -> Column:
-        total, differ = F.size(first) + F.size(second), F.size(result.found)
-        return (total - differ) / (total + differ)
+def differences(pairs: DataFrame) -> DataFrame:
+    """What differs between the digests of two texts: rows of (pair, digest, side).
 
-    return _first(compare(first, second, first_table, second_table), share)
+    Takes ``pair``, a unique number, and ``first`` and ``second``, which are ``passage_digests``. Side
+    1 is a digest that only the first text has, and -1 one of the second. Equal texts give no row.
+    """
+    folder = run_folder(pairs.sparkSession, "fingerprints")
+    bits = _expected_bits(F.col("first"), F.col("second"))
+    sized = write_table(pairs.select("pair", "first", "second", bits.alias("bits")), f"{folder}/pairs")
+    results = sized.select("pair", F.lit(0).cast("long").alias("digest"), F.lit(0).alias("side")).limit(0)
+    attempt = 0
+    while True:
+        digests, largest = sized.agg(F.sum(F.size("first") + F.size("second")), F.max("bits")).first()
+        if digests is None:
+            return results
+        if largest > _SLICE:
+            raise ValueError("A text has too many passages to compare")
+        rows = write_table(_attempt(sized, digests // TASK_DIGESTS + 1), f"{folder}/attempt-{attempt}")
+        failed = rows.filter("not found").select("pair").distinct()
+        results = results.unionByName(rows.join(failed, "pair", "left_anti").drop("found"))
+        sized = sized.join(failed, "pair", "left_semi").withColumn("bits", F.col("bits") + 1)
+        sized = write_table(sized, f"{folder}/pairs-{attempt}")
+        attempt += 1
+
+
+def likeness(pairs: DataFrame) -> DataFrame:
+    """Add ``near`` to pairs as in ``differences``: the share of common digests among those of both, 0 to 1."""
+    differ = differences(pairs).groupBy("pair").agg(F.count(F.lit(1)).alias("_differ"))
+    total, differing = F.size("first") + F.size("second"), F.coalesce("_differ", F.lit(0))
+    near = F.coalesce((total - differing) / F.nullif(total + differing, F.lit(0)), F.lit(1.0))
+    return pairs.join(differ, "pair", "left").withColumn("near", near).drop("_differ")

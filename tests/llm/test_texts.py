@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from landfall.llm import chat, fingerprints, labelled_pages, page_text
@@ -46,37 +49,62 @@ def test_written_conversations_read_back(spark):
         assert row.learned == "".join(text for role, text in own if role == "assistant")
 
 
+def _digests(spark, texts):
+    docs = spark.createDataFrame([(i, *pair) for i, pair in enumerate(texts)], "pair long, a string, b string")
+    return docs.select("pair", fingerprints.passage_digests(F.col("a")).alias("first"), fingerprints.passage_digests(F.col("b")).alias("second"))
+
+
+def _assert_recovered(pairs):
+    """Compare what the lookup tables give back with the sets' differences; return their sizes."""
+    found = {row.pair: set() for row in pairs.collect()}
+    for pair, digest, side in fingerprints.differences(pairs).collect():
+        assert (digest, side) not in found[pair]
+        found[pair].add((digest, side))
+    for row in pairs.collect():
+        a, b = set(row.first), set(row.second)
+        assert found[row.pair] == {(d, 1) for d in a - b} | {(d, -1) for d in b - a}
+    return [len(found[pair]) for pair in sorted(found)]
+
+
 def test_comparison_recovers_what_differs(spark):
-    first, second = list(range(100, 112)), list(range(103, 115))
-    row = spark.createDataFrame([([mixed * 7919**4 for mixed in first], [mixed * 7919**4 for mixed in second])], "a array<long>, b array<long>")
-    result = row.select(fingerprints.differing(fingerprints.table(F.col("a")), fingerprints.table(F.col("b"))).alias("r")).first().r
-    assert result.whole
-    want = [(i * 7919**4, 1) for i in (100, 101, 102)] + [(i * 7919**4, -1) for i in (112, 113, 114)]
-    assert sorted(map(tuple, result.found)) == sorted(want)
+    first, second = [i * 7919**4 for i in range(100, 112)], [i * 7919**4 for i in range(103, 115)]
+    many = np.random.default_rng(2).integers(-(2**63), 2**63, 3100).tolist()
+    rows = [(5, first, second), (6, first, first), (7, [], second), (8, many[1:3000], [many[0], *many[2:]]), (9, [], [])]
+    schema = "pair long, first array<long>, second array<long>"
+    assert _assert_recovered(spark.createDataFrame(rows, schema)) == [6, 0, 12, 102, 0]
+    assert fingerprints.differences(spark.createDataFrame([], schema)).count() == 0
 
 
 def test_likeness_of_texts(spark):
     words = " ".join(f"word{i}" for i in range(300))
     rows = [(words, words), (words, words + " more"), (words, words.upper()), (None, ""), ("", "x")]
-    table, digests = fingerprints.table, fingerprints.passage_digests
-    docs = spark.createDataFrame(rows, "a string, b string").select(digests(F.col("a")).alias("a"), digests(F.col("b")).alias("b"))
-    near = fingerprints.likeness(F.col("a"), F.col("b"), table(F.col("a")), table(F.col("b")))
-    same, similar, other, empty, short = (r[0] for r in docs.select(near).collect())
+    same, similar, other, empty, short = (r.near for r in fingerprints.likeness(_digests(spark, rows)).orderBy("pair").collect())
     assert (same, other, empty) == (1, 0, 1)
     assert 0.7 < similar <= 1 and 0 <= short < 1
 
 
 def test_every_changed_passage_of_a_long_text_is_recovered(spark):
-    paragraphs = [" ".join(f"w{i}x{j}" for j in range(20)) for i in range(50)]
+    paragraphs = [" ".join(f"w{i}x{j}" for j in range(12)) for i in range(50)]
     edits = [[*paragraphs[:i], f"edited {i}", *paragraphs[i + 1 :]] for i in range(0, 50, 7)] + [["quite", "another"]]
-    rows = [("\n".join(paragraphs), "\n".join(edit), list(set(paragraphs) - set(edit))) for edit in edits]
-    docs = spark.createDataFrame(rows, "a string, b string, gone array<string>")
-    digests = docs.select(*[fingerprints.passage_digests(F.col(c)).alias(c) for c in "ab"], F.transform("gone", lambda p: F.xxhash64(p)).alias("gone"))
-    a, b = F.col("a"), F.col("b")
-    found = digests.select("*", fingerprints.compare(a, b, fingerprints.table(a), fingerprints.table(b)).alias("r")).collect()
-    for row in found:
-        assert row.r.whole and set(row.gone) <= {d for d, side in row.r.found if side == 1}
-        assert {d for d, _ in row.r.found} == set(row.a) ^ set(row.b)
+    differ = _assert_recovered(_digests(spark, [("\n".join(paragraphs), "\n".join(edit)) for edit in edits]))
+    assert max(differ[:-1]) <= 4  # an edited paragraph changes only its own passages
+
+
+def test_passages_hold_the_whole_text(spark):
+    texts = ["", "a", "one\n\ntwo\nthree", "x" * 350 + " y", "word " * 100, "é" * 199 + " a b", "\n\n", "a" * 200 + "\nb"]
+    pattern = re.compile(r"[^\n]{0,200}+(?:\n+|\S*+(?:\s|\Z))")
+    assert ["".join(pattern.findall(text)) for text in texts] == texts
+    rows = [(text, list(dict.fromkeys(filter(None, pattern.findall(text)))) or [""]) for text in texts]
+    docs = spark.createDataFrame(rows, "text string, passages array<string>")
+    want = F.array_sort(F.transform("passages", lambda p: F.xxhash64(p)))
+    assert docs.filter(fingerprints.passage_digests(F.col("text")) != want).count() == 0
+
+
+def test_equal_texts_have_equal_fingerprints(spark):
+    docs = spark.createDataFrame([("a\nb",), ("a\nb",), ("a\nc",), (None,), ("",)], "text string")
+    found = docs.select(fingerprints.fingerprint(fingerprints.passage_digests(F.col("text")))).collect()
+    a, again, other, null, empty = (r[0] for r in found)
+    assert a == again != other and null == empty != a
 
 
 def test_blocks_of_broken_markup():
