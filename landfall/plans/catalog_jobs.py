@@ -12,7 +12,7 @@ from landfall.functions.sql_functions import (
 )
 from landfall.operators.keys import Sequence
 from landfall.operators.merge import literal_rows
-from landfall.plans import documents, geo_trails, orders, shop, stage_loads
+from landfall.plans import documents, geo_trails, orders, shop, stage_loads, trail_course
 from landfall.plans.stage_jobs import landed
 from landfall.storage import read_table, replace_table, run_folder, write_table
 
@@ -205,3 +205,15 @@ def distance_to_origin(spark: SparkSession, folder: str) -> DataFrame:
 
 def places_near_trails(spark: SparkSession, folder: str) -> DataFrame:
     return geo_trails.shops_near_trails(_t(spark, folder, "trail_points"), _t(spark, folder, "map_places"))
+
+
+def shops_along_trails(spark: SparkSession, folder: str) -> DataFrame:
+    """Bicycle shops near the whole course of each trail, and where along it they lie."""
+    return trail_course.shops_along_trails(
+        _t(spark, folder, "trail_geojson"), _t(spark, folder, "trail_points"), _t(spark, folder, "map_places")
+    )
+
+
+def fruit_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Fruits that customers like to order together."""
+    return orders.fruit_combinations(_t(spark, folder, "smoothie_orders"), _t(spark, folder, "fruit_options"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.merge import delete_rows
-from landfall.plans import log_archive, logs, presence, sessions
+from landfall.plans import disjoint_lookup, log_archive, logs, presence, retention, sessions, travel
 from landfall.sources import game_logs as gl
 from landfall.storage import read_table, replace_table, run_folder, write_table
 
@@ -238,3 +238,18 @@ def compact_days(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the landed records by landing day and sum up what each day holds."""
     archive = log_archive.archive_days(_records(spark, folder), run_folder(spark, "log-archive"))
     return log_archive.archived_days(archive)
+
+
+def lookup_disjoint(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a lookup in which each address belongs to its most specific range alone."""
+    return write_table(disjoint_lookup.disjoint_ranges(_ranges(spark, folder)), f"{run_folder(spark, 'disjoint-lookup')}/ranges")
+
+
+def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the gamers who first play in a week come back in each later week."""
+    return retention.weekly_retention(_records(spark, folder))
+
+
+def impossible_travel(spark: SparkSession, folder: str) -> DataFrame:
+    """Successive events of a gamer too far apart for the time between them."""
+    return travel.impossible_travel(_parsed(spark, folder), _ranges(spark, folder))

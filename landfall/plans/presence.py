@@ -17,26 +17,29 @@ MINUTE = 60_000_000
 HOUR = 60 * MINUTE
 
 
-def _micros(ts_ntz: Column) -> Column:
+def micros(ts_ntz: Column) -> Column:
     """Microseconds from 1970-01-01 to a zoneless time."""
     seconds = F.date_part(F.lit("SECOND"), ts_ntz)
     return minute_number(ts_ntz) * MINUTE + (seconds * 1_000_000).cast("long")
 
 
-def online_spells(records: DataFrame) -> DataFrame:
-    """(gamer, start, end) in microseconds: each login whose gamer's next event is a logoff.
-
-    Records that fail validation are left out, and equal events count once. At equal times a logoff
-    comes before a login.
-    """
+def gamer_events(records: DataFrame) -> DataFrame:
+    """Distinct (gamer, at, is_login) of the records that pass validation, ``at`` in microseconds."""
     docs = gl.with_document(records)
     fields = docs.filter(gl.validation_reason(F.col("_doc")).isNull()).select(*gl.typed_fields(F.col("_doc")))
-    events = fields.select(
+    return fields.select(
         F.col("user_login").alias("gamer"),
-        _micros(F.col("datetime_iso8601")).alias("at"),
+        micros(F.col("datetime_iso8601")).alias("at"),
         (F.lower(F.trim("user_event")) == "login").alias("is_login"),
     ).distinct()
-    paired = with_next_row(events, ["gamer"], ["at", "is_login"], ["at", "is_login"], "next", F.floor(F.col("at") / HOUR))
+
+
+def online_spells(records: DataFrame) -> DataFrame:
+    """(gamer, start, end) in microseconds: each login whose gamer's next event is a logoff.
+
+    At equal times a logoff comes before a login.
+    """
+    paired = with_next_row(gamer_events(records), ["gamer"], ["at", "is_login"], ["at", "is_login"], "next", F.floor(F.col("at") / HOUR))
     return paired.filter("is_login and not next.is_login").select("gamer", F.col("at").alias("start"), F.col("next.at").alias("end"))
 
 

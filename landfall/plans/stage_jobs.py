@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.plans import documents, library, raw_documents, stage_loads
+from landfall.sources.strict import load_lines_strictly
 from landfall.storage import read_table, run_folder, write_table
 
 
@@ -124,3 +125,13 @@ def json_raw_load(spark: SparkSession, folder: str) -> DataFrame:
 def library_load(spark: SparkSession, folder: str) -> DataFrame:
     """Book, author and link tables from the landed book documents, joined back."""
     return library.load_books(landed(spark, folder), run_folder(spark, "library"))
+
+
+def plant_guide(spark: SparkSession, folder: str) -> DataFrame:
+    """One planting guide from the landed soil, height and soil lookup files."""
+    return stage_loads.plant_guide(landed(spark, folder))
+
+
+def stage_utf8_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all landed files strictly, and return the files whose bytes stopped the load."""
+    return load_lines_strictly(landed(spark, folder), f"{run_folder(spark, 'strict-lines')}/lines")

@@ -100,6 +100,31 @@ def soil_lookup(stage: DataFrame) -> DataFrame:
     )
 
 
+def plant_guide(stage: DataFrame) -> DataFrame:
+    """Soil and height of every plant that the soil or height files name.
+
+    Heights are in inches, from rows in inches or feet. The lookup file that landed last describes a
+    soil. Plants without a soil or a height have NULL there.
+    """
+    per_unit = F.when(F.col("uom") == "in", 1).when(F.col("uom") == "ft", 12)
+    heights = plant_heights(stage)[0].filter(per_unit.isNotNull()).groupBy("plant_name").agg(
+        F.min(F.col("low_end_of_range") * per_unit).alias("min_height_in"),
+        F.max(F.col("high_end_of_range") * per_unit).alias("max_height_in"),
+    )
+    landed = stage.select("file_name", "landed_utc")
+    described = F.max_by(F.struct("soil_type", "soil_description"), F.struct("landed_utc", "file_name")).alias("soil")
+    soils = soil_lookup(stage).dropna(subset=["soil_type_id"]).join(landed, "file_name").groupBy("soil_type_id").agg(described)
+    plants = plant_soil(stage)[0].select("plant_name", F.col("soil_type").alias("soil_type_id")).distinct()
+    return plants.join(heights, "plant_name", "full").join(soils, "soil_type_id", "left").select(
+        "plant_name",
+        F.col("soil_type_id").alias("soil_type"),
+        F.col("soil.soil_type").alias("soil_name"),
+        F.col("soil.soil_description").alias("soil_description"),
+        "min_height_in",
+        "max_height_in",
+    )
+
+
 def rows_per_file(stage: DataFrame, prefixes: tuple[str, ...] = (SOIL_TYPES, HEIGHTS)) -> DataFrame:
     """Non-empty records after the one header record, per file (0 for a header-only file)."""
     cond = F.lit(False)
