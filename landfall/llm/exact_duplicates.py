@@ -4,10 +4,12 @@ Texts count as equal when they are the same after each run of ASCII white space
 The history is an index over its distinct text digests. Digests are dealt to buckets, and each
 bucket has a perfect hash: levels of bit arrays in which a digest owns the first bit that no other
 digest of its level hits, and the number of set bits before it is its slot. A slot holds the whole
-digest and the id of the row that stays, so a lookup compares all bytes and never trusts the hash.
+digest, the id of the row that stays and the number of copies, so a lookup compares all bytes and
+never trusts the hash.
 
 New documents are reduced to one row per digest before the lookup. Those in the history are repeats
-of its winners; the others form groups of their own. No group of copies ever meets in one task.
+of the winner that their slot names; the others form groups of their own. No group of copies ever
+meets in one task.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from landfall.storage import run_folder, write_table
 # Distinct digests in a bucket, on average; a bucket is built and searched in one task.
 BUCKET_DIGESTS = 50_000
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-INDEX = "bucket long, level_sizes array<long>, bits binary, digests binary, winners array<long>"
+INDEX = "bucket long, level_sizes array<long>, bits binary, digests binary, winners array<long>, copies array<long>"
 
 
 def text_digest(text: Column) -> Column:
@@ -75,22 +77,24 @@ def _build(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
     sizes, bits = perfect_hash(words)
     order = np.argsort(slots(words, sizes, bits))
     winners = [None if pd.isna(x) else int(x) for x in group["keep_id"].iloc[order]]
-    row = (key[0], sizes, np.packbits(bits).tobytes(), words[order].tobytes(), winners)
+    copies = group["copies"].to_numpy()[order]
+    row = (key[0], sizes, np.packbits(bits).tobytes(), words[order].tobytes(), winners, copies)
     return pd.DataFrame([row], columns=[f.split()[0] for f in INDEX.split(", ")])
 
 
 def _look_up(key: tuple, group: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
-    out = group.drop(columns="bucket").assign(known=False, winner=None)
+    out = group.drop(columns="bucket").assign(known=False, winner=None, held=0)
     if len(group) and len(index):
         stored = index.iloc[0]
         sizes = [int(x) for x in stored["level_sizes"]]
         bits = np.unpackbits(np.frombuffer(stored["bits"], np.uint8))[: sum(sizes)].astype(bool)
         words = _words(group["digest"].to_numpy())
         slot = slots(words, sizes, bits)
-        held = np.frombuffer(stored["digests"], "<u8").reshape(-1, 4)
-        known = (slot >= 0) & (held[slot] == words).all(axis=1)
+        digests = np.frombuffer(stored["digests"], "<u8").reshape(-1, 4)
+        known = (slot >= 0) & (digests[slot] == words).all(axis=1)
         out["known"] = known
         out["winner"] = [stored["winners"][s] if k else None for s, k in zip(slot, known)]
+        out["held"] = np.where(known, np.asarray(stored["copies"])[slot], 0)
     return out
 
 
@@ -99,8 +103,8 @@ def _grouped(digests: DataFrame) -> DataFrame:
 
 
 def build_index(groups: DataFrame, buckets: int) -> DataFrame:
-    """The history's index, one row per bucket, from distinct digests and the ids that stay."""
-    dealt = groups.select("digest", "keep_id", _bucket(buckets).alias("bucket"))
+    """The history's index, one row per bucket, from distinct digests, the ids that stay and their copies."""
+    dealt = groups.select("digest", "keep_id", "copies", _bucket(buckets).alias("bucket"))
     return dealt.groupBy("bucket").applyInPandas(_build, INDEX)
 
 
@@ -109,9 +113,9 @@ def _bucket(buckets: int) -> Column:
 
 
 def look_up(groups: DataFrame, index: DataFrame, buckets: int) -> DataFrame:
-    """Add to distinct digests: ``known`` (the history holds it) and ``winner`` (its id there)."""
+    """Add to distinct digests: ``known`` (the history holds it), ``winner`` (its id there), ``held`` (its copies)."""
     dealt = groups.withColumn("bucket", _bucket(buckets))
-    schema = "digest binary, keep_id long, copies long, known boolean, winner long"
+    schema = "digest binary, keep_id long, copies long, known boolean, winner long, held long"
     return dealt.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInPandas(_look_up, schema)
 
 
@@ -132,13 +136,17 @@ def mark_duplicates(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     old = _grouped(digests.filter("old"))
     buckets = digests.filter("old").count() // BUCKET_DIGESTS + 1
     index = write_table(build_index(old, buckets), run_folder(spark, "digest-index"))
-    new = look_up(_grouped(digests.filter("not old")), index, buckets)
-    # The history's own groups join the repeats found for them; both sides have a row per digest.
-    found = new.select("digest", F.when(F.col("known"), F.col("winner")).otherwise(F.col("keep_id")).alias("keep_id"), "copies")
-    groups = old.unionByName(found).groupBy("digest").agg(
-        F.min("keep_id").alias("keep_id"), F.sum("copies").alias("group_size")
+    new = write_table(look_up(_grouped(digests.filter("not old")), index, buckets), run_folder(spark, "looked-up"))
+    # An arrival's slot tells the row that stays; the history's groups only learn how often they came again.
+    arrived = new.select(
+        "digest", F.lit(False).alias("old"), F.when(F.col("known"), F.col("winner")).otherwise(F.col("keep_id")).alias("keep_id"),
+        (F.col("copies") + F.col("held")).alias("group_size"),
     )
-    return digests.join(groups, "digest").select(
+    again = new.filter("known").select("digest", F.col("copies").alias("again"))
+    stayed = old.join(again, "digest", "left").select(
+        "digest", F.lit(True).alias("old"), "keep_id", (F.col("copies") + F.coalesce("again", F.lit(0))).alias("group_size")
+    )
+    return digests.join(stayed.unionByName(arrived), ["digest", "old"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"
     )
 
