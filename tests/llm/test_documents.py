@@ -110,14 +110,39 @@ def test_near_duplicates_within_a_template(spark):
 
 def test_mixture_meets_its_targets(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
-    mix = mixing.mix(docs, mixing.cycled_weights(docs))
+    mix = mixing.mix(docs, mixing.cycled_weights(docs), piece_words=1)
     assert mix.count() == len(rows)
     assert mix.filter("taken > 3 * size or taken < 0").isEmpty()
     sums = mix.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"), F.first("source_size").alias("size")).collect()
     assert {r.source for r in sums} == {None, "a", "b"}
     assert all(abs(r.taken - r.target) <= 1 and r.target <= 3 * r["size"] for r in sums)
     assert abs(sum(r.taken for r in sums) - sum(r["size"] for r in sums)) <= 3
-    assert sorted(map(str, mix.collect())) == sorted(map(str, mixing.mix(docs.repartition(5), mixing.cycled_weights(docs)).collect()))
+    assert sorted(map(str, mix.collect())) == sorted(map(str, mixing.mix(docs.repartition(5), mixing.cycled_weights(docs), piece_words=1).collect()))
+
+
+def test_mixture_serves_the_earliest_finish_times(spark, rows):
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mix = mixing.mix(docs, mixing.cycled_weights(docs), share=0.6, piece_words=10**6).collect()
+    weights = {"a": 5, "b": 2, None: 1}
+    queue = []  # whole documents, each source offered three times
+    for number, r in enumerate(mix):
+        queue += [(r.finish + turn * r.source_size / weights[r.source], number, r["size"]) for turn in range(3) if r["size"]]
+    left, taken = round(0.6 * sum(r["size"] for r in mix)), [0] * len(mix)
+    for _, number, size in sorted(queue):
+        taken[number] += min(size, left)
+        left -= min(size, left)
+    assert [r.taken for r in mix] == taken
+
+
+def test_arrivals_take_the_winner_that_the_index_names(spark):
+    # Made-up texts; the history's copies have higher ids than those that arrive.
+    history = spark.createDataFrame([(50, "a b"), (51, "a  b"), (52, "c")], "doc_id long, text string")
+    arrivals = spark.createDataFrame([(1, "a\tb"), (2, "new"), (3, "new"), (4, "a b")], "doc_id long, text string")
+    found = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_duplicates.mark_duplicates(history, arrivals).collect()}
+    assert found == {
+        50: (50, 4, True), 51: (50, 4, False), 52: (52, 1, True),
+        1: (50, 4, False), 2: (2, 2, True), 3: (2, 2, False), 4: (50, 4, False),
+    }
 
 
 def test_language_on_held_out_texts(spark):
