@@ -2,6 +2,8 @@
 
 ``STAGES`` lists the stages in order. Each takes (spark, docs, folder) and returns a DataFrame: the
 documents it keeps, with their columns, and at the end the places of their pieces in sequences.
+Every row is a document of its own, also where ids are missing or repeated. Columns may have any
+name, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm import exact_duplicates, language, mixing, near_duplicates, packing
 from landfall.llm.jobs import SEQUENCE_TOKENS
+from landfall.llm.rows import fields, numbered_rows, without
 from landfall.llm.tokens import vocabulary_path
 from landfall.storage import read_table, run_folder, write_table
 
@@ -24,19 +27,22 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     lettered, model = docs.filter(F.col("text").rlike(r"\p{L}")), language.train(docs)
     if not model.languages:
         return lettered
-    return language.identify(lettered, model).filter(F.col("score") >= LEAST_SCORE).select(docs.columns)
+    # In a struct, the documents' other columns can't clash with the prediction's.
+    others = F.struct(*[name for name in docs.columns if name != "text"]).alias("others")
+    told = language.identify(lettered.select("text", others), model)
+    return told.filter(F.col("score") >= LEAST_SCORE).select("text", "others.*").select(docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    dropped = exact_duplicates.mark_all(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered_rows(docs)
+    return without(rows, exact_duplicates.mark_all(fields(rows, "text")).filter("not kept"))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class of near-duplicates."""
-    dropped = near_duplicates.near_duplicate_classes(docs).filter("doc_id != class_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered_rows(docs)
+    return without(rows, near_duplicates.near_duplicate_classes(fields(rows, "text")).filter("doc_id != class_id"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
