@@ -84,7 +84,7 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
         from tiktoken import Encoding
 
-        encoder = TokenEncoder(vocabulary)
+        encoder = TokenEncoder(vocabulary, names_as_text=True)
         self.first, self.second = encoder.tokenizer, SentencePieceProcessor(model_file=pieces)
         byte_of = {ord(name): byte for byte, name in encoder.byte_names.items()}
         names = [self.first.id_to_token(i) for i in range(self.first.get_vocab_size())]

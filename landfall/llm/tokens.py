@@ -3,7 +3,8 @@
 Texts repeat words, so a task encodes each distinct word once with the library and joins the
 remembered ids. A word keeps the space before it. Byte-level BPE never merges across the start of
 such a piece, so the joined ids equal those of the text encoded in one call. Texts with runs of
-white space, where the library's split looks ahead, are encoded in one call.
+white space, where the library's split looks ahead, are encoded in one call, and so are texts that
+name a special token.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 VOCABULARY_FILE = "byte_bpe_50k.json"
 # Words remembered per Python worker. Frequent words come early, so later ones are not kept.
 REMEMBERED_WORDS = 700_000
+_MARKS = ".,;:!?*$&%#"
 
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # White space on both sides of a space, or before a last one: the split there depends on the run.
@@ -24,7 +26,6 @@ _RUN = re.compile(f"[{_WHITE}] (?:[{_WHITE}]|\\Z)")
 def vocabulary_path(folder: str | None = None) -> str:
     """The vocabulary file in ``folder``, by default the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-_MARKS = ".,;:!?*$&%#"
 
 
 def _byte_names() -> dict[int, str]:
@@ -35,13 +36,19 @@ def _byte_names() -> dict[int, str]:
 
 
 class TokenEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts to little-endian unsigned 32-bit ids; no special tokens are added.
+
+    A special token's name inside a text becomes that token, as in the library, or is encoded like
+    any other text with ``names_as_text``.
+    """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, names_as_text: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
+        self.tokenizer.encode_special_tokens = names_as_text
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.names = [token.content for token in added if not (token.special and names_as_text)]
         self.model = self.tokenizer.model
         self.byte_names = _byte_names()
         self.words: dict[str, bytes] = {}
@@ -55,7 +62,7 @@ class TokenEncoder:
         """The ids of ``text``, four bytes each; nothing for an empty or NULL text."""
         if not text:
             return b""
-        if _RUN.search(text):
+        if _RUN.search(text) or any(name in text for name in self.names):
             return self._encode(text)
         first, *rest = text.split(" ")
         ids = list(map(self.words.get, rest))

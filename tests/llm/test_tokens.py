@@ -7,9 +7,10 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from landfall.llm import cutting_stock, packing, token_files
-from landfall.llm.tokens import encoder, vocabulary_path
+from landfall.llm.tokens import TokenEncoder, encoder, vocabulary_path
 from landfall.storage import run_folder
 
 # Made-up texts: a NULL, an empty one, repeats, runs of white space, a special token's name.
@@ -28,8 +29,11 @@ def _docs(spark, rows=TEXTS):
     return spark.createDataFrame([(i, t, 7, "x") for i, t in rows], "doc_id long, text string, start int, _row string")
 
 
+LIBRARY = Tokenizer.from_file(vocabulary_path())
+
+
 def _ids(text, end):
-    return [*encoder(vocabulary_path()).tokenizer.encode(text or "", add_special_tokens=False).ids, end]
+    return [*LIBRARY.encode(text or "", add_special_tokens=False).ids, end]
 
 
 def test_joined_words_equal_whole_text():
@@ -41,6 +45,14 @@ def test_joined_words_equal_whole_text():
         assert np.frombuffer(encode.encode(text), "<u4").tolist() == _ids(text, 0)[:-1], repr(text)
 
 
+def test_special_token_names():
+    text = "one <|endoftext|> two"
+    as_token = np.frombuffer(TokenEncoder(vocabulary_path()).encode(text), "<u4")
+    as_text = np.frombuffer(TokenEncoder(vocabulary_path(), names_as_text=True).encode(text), "<u4")
+    special = LIBRARY.token_to_id("<|endoftext|>")
+    assert special in as_token and special not in as_text
+
+
 @pytest.mark.parametrize("top", [1, 200, 60_000, 2**31])
 def test_codes_give_any_position(top):
     values = np.random.default_rng(2).integers(0, top, 3000)
