@@ -1,11 +1,11 @@
 """Numbered records of files in a folder, read with Spark's splittable text reader.
 
-A large file is read by many tasks (one per input split). Each record's number in its file is
-its position within its split plus the number of records in the earlier splits of the same
-file: records are counted per (file, split start) and the counts are summed over the file's
-splits in order, on a table with one row per split. Records that cross a split boundary belong
-to the split where they start, as the reader assigns them, so the counts are exact. gzip files
-are decompressed by the reader (by extension) and read as one split.
+A large file is read by many tasks (one per input split). Within a split, row ids that Spark gives
+without moving rows rise by one from record to record. A first pass finds each split's smallest id and
+its number of records; summed over the file's splits in order, on a table with one row per split,
+they turn ids into line numbers. Both passes scan the same file listing and so form the same splits.
+Records that cross a split boundary belong to the split where they start, as the reader assigns them,
+so the counts are exact. gzip files are decompressed by the reader (by extension) and read as one split.
 """
 
 from __future__ import annotations
@@ -32,13 +32,12 @@ def read_numbered_records(spark: SparkSession, folder: str, sep: str = "\n", glo
         F.monotonically_increasing_id().alias("_seq"),
         F.call_function("make_valid_utf8", F.col("value")).alias("record"),
     )
-    within = Window.partitionBy("_path", "_split").orderBy("_seq")
-    ranked = raw.withColumn("_n", F.row_number().over(within).cast("long"))
-    splits = ranked.groupBy("_path", "_split").agg(F.max("_n").alias("_count"))
+    splits = raw.groupBy("_path", "_split").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_count"))
     earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("_path", "_split", F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_before"))
-    numbered = ranked.join(broadcast_if_small(offsets), ["_path", "_split"])
+    before = F.coalesce(F.sum("_count").over(earlier), F.lit(0))
+    starts = splits.select("_path", "_split", (before + 1 - F.col("_first")).alias("_shift"))
+    numbered = raw.join(broadcast_if_small(starts), ["_path", "_split"])
     root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", folder).rstrip("/") + "/"
     bare = F.regexp_replace(F.col("_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     name = F.when(bare.startswith(root), bare.substr(F.lit(len(root) + 1), F.length(bare))).otherwise(bare)
-    return numbered.select(name.alias("file_name"), (F.col("_before") + F.col("_n")).alias("line_number"), "record")
+    return numbered.select(name.alias("file_name"), (F.col("_seq") + F.col("_shift")).alias("line_number"), "record")

@@ -1,19 +1,29 @@
 """A stored copy of a view over a folder of files, kept current on refresh.
 
 A refresh lists the folder (names, sizes and times only; file contents are not read) and compares
-it with the listing saved at the last refresh: rows of added files are appended; when a file
-changed or vanished the table is rebuilt from the current files; with no change it is left as
-it is.
+it with the files that the stored rows come from: rows of added files are appended; when a file
+changed or vanished the rows are computed anew from the current files; with no change the table is
+left as it is.
+
+The table is a folder of parts, each with its rows and the list of their files, and of commits. A
+commit is one row that names the parts of a version, written last, as one file. Rows and file lists
+so become visible together: a refresh that stops halfway leaves a part that no commit names, and
+the next refresh reads those files again. Parts of earlier versions stay for readers that still use
+them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from landfall.storage import read_or_none, shared_root
 
-from landfall.storage import read_or_none
+FILE = ["path", "length", "modificationTime"]
 
 
 @dataclass(frozen=True)
@@ -30,10 +40,19 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*.parquet") -> Dat
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .load(folder)
-        .select("path", "length", "modificationTime")
+        .select(*FILE)
     )
 
 
+def _last_commit(spark: SparkSession, table: str) -> Row | None:
+    commits = read_or_none(spark, f"{table}/commits")
+    return None if commits is None else commits.orderBy(F.desc("version"), "parts").first()
+
+
+def _read_parts(spark: SparkSession, table: str, parts: list[str], content: str) -> DataFrame:
+    return spark.read.parquet(*[f"{table}/parts/{part}/{content}" for part in parts])
+
+
 def refresh(
     spark: SparkSession,
     source: str,
@@ -41,36 +60,38 @@ def refresh(
     view: Callable[[DataFrame], DataFrame],
     read: Callable[[list[str]], DataFrame],
 ) -> RefreshResult:
-    """Bring the table at ``table`` up to date with ``view`` over the files under ``source``."""
-    listing_path = f"{table}/_listing"
-    data_path = f"{table}/data"
-    current = list_files(spark, source).cache()
-    try:
-        previous = read_or_none(spark, listing_path)
-        if previous is None or read_or_none(spark, data_path) is None:
-            action, added_n, gone_n = "built", current.count(), 0
-            view(read([f"{source}"])).write.mode("overwrite").parquet(data_path)
-        else:
-            added = current.join(previous, "path", "left_anti")
-            gone = previous.join(current, ["path", "length", "modificationTime"], "left_anti")
-            gone_n = gone.count()
-            added_paths = [r.path for r in added.select("path").collect()]
-            added_n = len(added_paths)
-            if gone_n:
-                action = "rebuilt"
-                view(read([f"{source}"])).write.mode("overwrite").parquet(data_path)
-            elif added_paths:
-                action = "appended"
-                view(read(added_paths)).write.mode("append").parquet(data_path)
-            else:
-                action = "unchanged"
-        if action != "unchanged":
-            current.write.mode("overwrite").parquet(listing_path)
-    finally:
-        current.unpersist()
+    """Bring the table at ``table`` up to date with ``view`` over the files under ``source``.
+
+    ``read`` gets the paths of the files to read. An empty folder builds no table; a table whose
+    files have all vanished becomes empty.
+    """
+    shared_root(spark)
+    # Pinned, as files that land during the refresh must wait for the next one.
+    current = list_files(spark, source).checkpoint()
+    last = _last_commit(spark, table)
+    if last is None:
+        action, kept, added, gone_n = "built", [], current, 0
+    else:
+        known = _read_parts(spark, table, last.parts, "files")
+        added = current.join(known, "path", "left_anti")
+        gone_n = known.join(current, FILE, "left_anti").count()
+        action, kept = ("rebuilt", []) if gone_n else ("appended", last.parts)
+    added_n = added.count()
+    files = current if gone_n else added
+    # A scan's file list is kept by Spark's driver in any case.
+    paths = [row.path for row in files.select("path").toLocalIterator()]
+    if not paths and not gone_n:
+        return RefreshResult("unchanged", 0, 0)
+    part = uuid.uuid4().hex
+    rows = view(read(paths)) if paths else stored(spark, table).limit(0)
+    rows.write.parquet(f"{table}/parts/{part}/rows")
+    files.write.parquet(f"{table}/parts/{part}/files")
+    version = last.version + 1 if last else 0
+    commit = spark.createDataFrame([(version, [*kept, part])], "version long, parts array<string>")
+    commit.coalesce(1).write.mode("append").parquet(f"{table}/commits")
     return RefreshResult(action, added_n, gone_n)
 
 
 def stored(spark: SparkSession, table: str) -> DataFrame:
-    """The stored rows of the materialized table."""
-    return spark.read.parquet(f"{table}/data")
+    """The stored rows of the materialized table, as of its last finished refresh."""
+    return _read_parts(spark, table, _last_commit(spark, table).parts, "rows")

@@ -171,7 +171,11 @@ def test_numbered_records_across_splits(spark, tmp_path):
     (tmp_path / "bad.txt").write_bytes(b"ok\nKiw\xff%18\nlast")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     try:
-        got = read_numbered_records(spark, str(tmp_path)).collect()
+        numbered = read_numbered_records(spark, str(tmp_path))
+        got = numbered.collect()
+        # Only the table of splits is sorted and shuffled, behind the broadcast; records stay in place.
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     want = [("a/big.txt", i + 1, line) for i, line in enumerate(big.decode().split("\n")[:-1])]

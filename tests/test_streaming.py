@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from landfall.plans import sessions
@@ -98,6 +99,43 @@ def test_materialized_refresh_cycle(spark, tmp_path):
     assert materialized.refresh(spark, source, table, view, read).action == "rebuilt"
     got = sorted(r.id for r in materialized.stored(spark, table).collect())
     assert got == list(range(10, 30))
+    shutil.rmtree(source)  # files made by this test
+    (tmp_path / "src").mkdir()
+    assert materialized.refresh(spark, source, table, view, read).action == "rebuilt"
+    assert materialized.stored(spark, table).count() == 0
+
+
+@pytest.mark.parametrize("stops_at", ["files", "commits"])
+def test_stopped_refresh_adds_no_row_twice(spark, tmp_path, monkeypatch, stops_at):
+    from pyspark.sql import DataFrameWriter
+
+    from landfall.streaming import materialized
+
+    source, table = str(tmp_path / "src"), str(tmp_path / "mv")
+
+    def refresh():
+        return materialized.refresh(spark, source, table, lambda rows: rows, lambda paths: spark.read.parquet(*paths)).action
+
+    def ids():
+        return sorted(r.id for r in materialized.stored(spark, table).collect())
+
+    spark.range(5).write.parquet(f"{source}/a")
+    assert refresh() == "built"
+    spark.range(5, 9).write.parquet(f"{source}/b")
+    write = DataFrameWriter.parquet
+
+    def failing(self, path, *args, **kwargs):
+        if path.endswith(stops_at):
+            raise OSError("storage is gone")
+        write(self, path, *args, **kwargs)
+
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(DataFrameWriter, "parquet", failing)
+        refresh()
+    assert ids() == list(range(5))
+    assert refresh() == "appended"
+    assert ids() == list(range(9))
+    assert refresh() == "unchanged"
 
 
 def test_read_stage_names_files_relative_to_the_folder(spark, tmp_path):
