@@ -23,20 +23,20 @@ def _links(rng: random.Random, most: int = 9) -> str:
 
 def _content(rng: random.Random) -> str:
     """Headings, paragraphs, lists, quotes and tables of an article."""
-    parts = [f"<h1 {MAIN}>{_text(rng, 2, 12, '')}</h1>"] if rng.random() < 0.9 else []
+    parts = [f"<h1 {MAIN}>{_text(rng, 2, 12, '')}</h1>"] if rng.random() < 0.7 else []
     for _ in range(rng.randint(1, 9)):
         kind = rng.random()
-        if kind < 0.7:
+        if kind < 0.62:
             words = (1, 12) if rng.random() < 0.25 else (8, 120)
             text = _text(rng, *words)
             parts.append(f"<p {MAIN}>{text}" + (f' <a href="/x">{_text(rng, 1, 3, "")}</a> {_text(rng, 3, 9)}</p>' if rng.random() < 0.2 else "</p>"))
-        elif kind < 0.8:
+        elif kind < 0.7:
             parts.append(f"<h2 {MAIN}>{_text(rng, 1, 7, '')}</h2>")
-        elif kind < 0.88:
+        elif kind < 0.77:
             parts.append("<ul>" + "".join(f"<li {MAIN}>{_text(rng, 2, 25)}</li>" for _ in range(rng.randint(2, 6))) + "</ul>")
-        elif kind < 0.92:
+        elif kind < 0.81:
             parts.append(f"<blockquote {MAIN}>{_text(rng, 6, 40)}</blockquote>")
-        elif kind < 0.95:
+        elif kind < 0.84:
             parts.append("<table>" + "".join(f"<tr><td {MAIN}>{_text(rng, 1, 4, '')}</td></tr>" for _ in range(3)) + "</table>")
         else:
             parts.append(_inside(rng))
@@ -45,18 +45,24 @@ def _content(rng: random.Random) -> str:
 
 def _inside(rng: random.Random) -> str:
     """What interrupts an article without belonging to it."""
+    if rng.random() < 0.5:
+        return _notice(rng)
     mark = rng.choice(["ad", "advert", "ads", "promo", "share", "social", "related", "newsletter", "sponsored"])
     body = f"<ul>{_links(rng, 5)}</ul>" if mark in ("share", "social", "related") else _text(rng, 2, 25)
     return f'<{(tag := rng.choice(["div", "aside"]))} class="{mark}">{body}</{tag}>'
 
 
+def _notice(rng: random.Random) -> str:
+    mark = rng.choice(["cookie-notice", "notice", "cookie consent", "cookie", "alert banner"])
+    return f'<div class="{mark}">{rng.choice(["{}", "<p>{}</p>"]).format(_text(rng, 5, 40))}</div>'
+
+
 def _before(rng: random.Random) -> list[str]:
     header = f'<header><p>{_text(rng, 1, 8, "")}</p></header>'
     top = f'<div class="{rng.choice(["header", "top banner", "site-header", "masthead"])}">{_text(rng, 1, 8, "")}</div>'
     menu = rng.choice(["<nav><ul>{}</ul></nav>", '<div class="menu"><ul>{}</ul></div>', '<ul id="nav">{}</ul>'])
-    notice = f'<div class="{rng.choice(["cookie-notice", "notice", "cookie consent", "alert banner"])}"><p>{_text(rng, 5, 40)}</p></div>'
     crumbs = f'<div class="breadcrumb">{_links(rng, 4)}</div>'
-    chosen = [rng.choice([header, top]), menu.format(_links(rng)), notice, crumbs, _inside(rng)]
+    chosen = [rng.choice([header, top]), menu.format(_links(rng)), _notice(rng), crumbs, _inside(rng)]
     return [part for part in chosen if rng.random() < 0.6]
 
 
@@ -78,6 +84,7 @@ def pages(count: int, seed: int = 5) -> list[str]:
     rng = random.Random(seed)
     holders = ["<article>{}</article>"] * 3 + ["<main>{}</main>", "<main><article>{}</article></main>", "{}", "<div>{}</div>"]
     holders += [f'<div class="{name}">{{}}</div>' for name in ("content", "post", "article-body", "entry story", "main text")]
+    holders += [f'<div id="{name}">{{}}</div>' for name in ("main", "content", "page")]
     made = []
     for _ in range(count):
         after, holder = _after(rng), rng.choice(holders)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from landfall.llm import labelled_pages
 from landfall.llm.page_blocks import Block, read_blocks
 
-TRAINING_PAGES = 400
+TRAINING_PAGES = 500
 _LENGTHS = (3, 8, 15, 30, 60, 120)
 
 
@@ -68,7 +68,7 @@ class PageModel:
         return "\n\n".join(block.text for block, main in zip(blocks, reversed(labels)) if main)
 
 
-def train(pages: list[str], rounds: int = 120, penalty: float = 2.0) -> PageModel:
+def train(pages: list[str], rounds: int = 150, penalty: float = 0.3) -> PageModel:
     """A model from labelled pages: blocks inside an element with the attribute ``data-main``."""
     chains = [blocks for blocks in map(read_blocks, pages) if blocks]
     seen = [[features(block) for block in blocks] for blocks in chains]

@@ -132,3 +132,11 @@ def test_main_text_of_unseen_layouts(spark):
     found = {r.page_id: r.text for r in page_text.extract(pages, page_text.trained_model()).collect()}
     assert found.pop(-1) == ""
     assert sum(found[i] == text for i, text in enumerate(want)) >= 76
+
+
+def test_main_text_without_a_heading():
+    first, second = "A first paragraph tells what this page is about. It goes on for a while.", "A second one, which continues the story, ends it here."
+    notice = '<div class="cookie-notice"><p>We use cookies on this site. Please accept them.</p></div>'
+    for holder in ("<div id=main>{}</div>", "<main>{}</main>", "<article>{}</article>", "<div class=page>{}</div>"):
+        html = "<body>" + holder.format(f"<p>{first}</p>{notice}<p>{second}</p>") + "<footer>&copy; us</footer></body>"
+        assert page_text.trained_model().main_text(html) == f"{first}\n\n{second}"
