@@ -8,7 +8,7 @@ count, the combined digests and a combined check. A fingerprint is such a table
 Two versions are compared by subtracting the cells of their tables, which leaves the digests that
 differ. Cells with a single digest left give it away, and taking it out of its other cells frees
 more. A fingerprint of fixed size can only give back a few, so a comparison makes larger tables of
-the same kind, sized by the expected difference, and starts again with twice the cells where some
+the same kind, sized by the expected difference, and starts again with four times the cells where some
 digests can't be recovered.
 
 Everything is an expression or aggregation of Spark's own, without Python. The cells of a pair stay
@@ -145,7 +145,7 @@ def differences(pairs: DataFrame) -> DataFrame:
         rows = write_table(_attempt(sized, digests // TASK_DIGESTS + 1), f"{folder}/attempt-{attempt}")
         failed = rows.filter("not found").select("pair").distinct()
         results = results.unionByName(rows.join(failed, "pair", "left_anti").drop("found"))
-        sized = sized.join(failed, "pair", "left_semi").withColumn("bits", F.col("bits") + 1)
+        sized = sized.join(failed, "pair", "left_semi").withColumn("bits", F.col("bits") + 2)
         sized = write_table(sized, f"{folder}/pairs-{attempt}")
         attempt += 1
 
