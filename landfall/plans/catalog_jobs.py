@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from landfall.storage import read_table, replace_table, run_folder, write_table
 
 # Where an image's path stands in a product URL: after the 42 characters of the image folder's address.
 IMAGE_PATH_START, IMAGE_PATH_LENGTH = 43, 50
+# First day of the week that the kitchen buys fruit for.
+FORECAST_FROM = dt.date(2025, 3, 24)
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,6 +93,11 @@ def fruit_demand(spark: SparkSession, folder: str) -> DataFrame:
     return orders.fruit_demand(_t(spark, folder, "smoothie_orders"), _t(spark, folder, "fruit_options"))
 
 
+def fruit_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Portions of each fruit expected on each day of the week to buy for."""
+    return orders.fruit_forecast(_t(spark, folder, "smoothie_orders"), _t(spark, folder, "fruit_options"), FORECAST_FROM)
+
+
 def image_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the image of each catalog product exists where its URL points."""
     return shop.image_audit(_t(spark, folder, "sweatsuits"), _t(spark, folder, "image_files"), IMAGE_PATH_START, IMAGE_PATH_LENGTH)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -41,6 +43,30 @@ def test_fruit_demand(spark, folder):
     assert got == want and sum(p for p, _ in want.values()) > 0
 
 
+def test_fruit_forecast(spark, folder):
+    options = spark.read.parquet(f"{folder}/fruit_options.parquet")
+    table = spark.read.parquet(f"{folder}/smoothie_orders.parquet").select("ingredients", "order_ts")
+    names = sorted((r.fruit_name for r in options.collect()), key=len, reverse=True)
+    rows = table.filter("order_ts is not null").select("ingredients", F.floor(F.unix_seconds("order_ts") / 86400).alias("day")).collect()
+    days = Counter((n, dt.date(1970, 1, 1) + dt.timedelta(r.day)) for r in rows for n in _portions(r.ingredients, names))
+    first, start = dt.date(2025, 3, 24), dt.date(1970, 1, 1) + dt.timedelta(min(r.day for r in rows))
+    got = orders.fruit_forecast(table, options, first).collect()
+    assert len({(r.fruit_id, r.order_date) for r in got}) == len(got) == 7 * len(names)
+    error = plain = 0
+    for r in got:
+        assert r.portions == days[r.fruit_name, r.order_date]
+        earlier = [r.order_date - dt.timedelta(7 * k) for k in range(1, (r.order_date - start).days // 7 + 1)]
+        weights = [0.5 ** (k / 4) for k in range(1, len(earlier) + 1)]
+        want = sum(w * days[r.fruit_name, day] for w, day in zip(weights, earlier)) / sum(weights)
+        assert abs(r.forecast_portions - want) < 1e-9
+        error += (r.forecast_portions - r.portions) ** 2
+        plain += (days[r.fruit_name, earlier[0]] - r.portions) ** 2
+    assert error <= plain  # no worse than repeating the week before
+    past = orders.fruit_forecast(table.filter(F.col("order_ts") < F.lit("2025-03-24")), options, first).collect()
+    assert {(r.fruit_id, r.order_date, round(r.forecast_portions, 9)) for r in past} == {(r.fruit_id, r.order_date, round(r.forecast_portions, 9)) for r in got}
+    assert {r.forecast_portions for r in orders.fruit_forecast(table.limit(0), options, first).collect()} == {0}
+
+
 def test_image_audit(spark):
     products = spark.createDataFrame([("a", "url/x.png"), ("b", "url/y.png"), ("c", "url/z.png"), ("d", "u")], "color_or_style string, direct_url string")
     images = spark.createDataFrame([("x.png",), ("old/x.png",), ("old/y.png",), ("archive/y.png",)], "relative_path string")
