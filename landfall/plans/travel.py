@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from landfall.functions.geo import haversine_m
 from landfall.functions.temporal import minute_number
 from landfall.operators.pairing import with_next_row
+from landfall.operators.sizing import shuffled
 from landfall.plans.logs import MERGE_KEY, locate_addresses
 from landfall.plans.presence import micros
 
@@ -27,7 +28,7 @@ def impossible_travel(parsed: DataFrame, ranges: DataFrame, fastest_kmh: float =
     events = named.select("gamer_name", "game_event_utc", "ip_address").distinct()
     place = F.min_by(F.struct("city", "lat", "lng"), "start_ip").alias("place")
     places = locate_addresses(events.select("ip_address").distinct(), ranges, keyed=True).groupBy("ip_address").agg(place)
-    located = events.join(places, "ip_address").select("gamer_name", "game_event_utc", "ip_address", "place.*")
+    located = events.join(shuffled(places), "ip_address").select("gamer_name", "game_event_utc", "ip_address", "place.*")
 
     bucket = F.floor(minute_number(F.col("game_event_utc")) / PAIRING_MINUTES)
     payload = ["game_event_utc", "ip_address", "city", "lat", "lng"]

@@ -224,3 +224,27 @@ def test_image_matches_by_slice(spark):
     images = spark.createDataFrame([("/red.png", 10), ("red.png", 11), ("/blue.png", 12)], "relative_path string, size long")
     got = sorted(tuple(r) for r in image_matches_by_slice(products, images, 22, 50).collect())
     assert got == [("Blue", "/blue.png", 12), ("Red", "/red.png", 10)]
+
+
+def test_large_lookup_is_shuffled_with_equal_rows(spark, monkeypatch):
+    """Few fields of parsed JSON look small to the planner; their rows must not be broadcast."""
+    from landfall.operators import range_join, sizing
+    from landfall.plans import logs
+    from landfall.sources import game_logs
+
+    # Records and ranges made up for the test.
+    text = '{"datetime_iso8601":"2025-01-06 10:00:0%d","ip_address":"%s","user_event":"login","user_login":"a"}'
+    addresses = ["1.0.0.7", "1.0.0.7", "1.0.1.9", "9.9.9.9", "no address", "1.1.0.1"]
+    records = spark.createDataFrame([(text % (i % 3, a),) for i, a in enumerate(addresses)], "raw_log string")
+    ranges = spark.createDataFrame(
+        [(16777216, 16777983, 16777216, "A", "R", "US", "UTC"), (16777300, 16777983, 16777216, "B", None, "US", "UTC"),
+         (16842752, 16842800, 16842752, None, "R", "DE", "Europe/Berlin")],
+        "start_ip_int long, end_ip_int long, join_key long, city string, region string, country string, timezone string",
+    )
+    small = logs.enhance(game_logs.parsed_rows(records), ranges)
+    monkeypatch.setattr(logs, "fits_broadcast", lambda df: False)
+    monkeypatch.setattr(range_join, "broadcast_if_small", lambda df: sizing.broadcast_if_small(df, 0))
+    large = logs.enhance(game_logs.parsed_rows(records), ranges)
+    assert "Broadcast" not in large._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, large.collect())) == sorted(map(str, small.collect()))
+    assert small.count() == 5

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from landfall.plans import catalog_jobs, log_jobs
+from landfall.operators import range_join, sizing
+from landfall.plans import catalog_jobs, log_jobs, logs
 
 
 def _plan(df, capsys) -> str:
@@ -59,3 +61,27 @@ def test_lookup_scan_is_pruned_and_filtered(spark, small_folder, capsys):
 def test_shared_table_join_pushes_columns(spark, small_folder, capsys):
     plan = _plan(catalog_jobs.join_many_to_many(spark, small_folder), capsys)
     assert "ReadSchema: struct<l_orderkey:bigint,l_partkey:bigint,l_linenumber:int>" in plan
+
+
+LOOKUP_JOBS = [log_jobs.distinct_gamers_approx, log_jobs.gamer_event_times, log_jobs.session_heatgrid, log_jobs.tallies,
+               log_jobs.unclosed_logins, log_jobs.enhanced, log_jobs.enhanced_reload, log_jobs.merge_update]
+
+
+@pytest.mark.parametrize("job", LOOKUP_JOBS, ids=[j.__name__ for j in LOOKUP_JOBS])
+def test_a_large_lookup_broadcasts_nothing(spark, small_folder, job, monkeypatch):
+    """Neither the log rows nor the lookup may pass through the driver, in what is returned or written."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def planned(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+
+    def written(self, path, *args, **kwargs):
+        planned(self._df)
+        write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(logs, "fits_broadcast", lambda df: False)
+    monkeypatch.setattr(range_join, "broadcast_if_small", lambda df: sizing.broadcast_if_small(df, 0))
+    monkeypatch.setattr(DataFrameWriter, "parquet", written)
+    planned(job(spark, small_folder))
+    located = [plan for plan in plans if "start_ip_int" in plan]
+    assert located and not any("Broadcast" in plan for plan in located)
