@@ -31,6 +31,7 @@ LONGEST = 4  # words of a phrase
 TRIGGER = LONGEST - 1  # tokens of a trigger
 CHUNK_TOKENS = 64  # between triggers, on average
 BLOCK_BYTES = 16_000_000  # text that a task works on at once
+BATCH_ROWS = 50_000  # phrases that are written out at once
 BITMAP_CELLS = 1 << 25
 UNKNOWN = "und"
 
@@ -134,11 +135,17 @@ class _Block:
         numbers[open_] = which
         return numbers, open_[first], counts
 
-    def rows(self, first: np.ndarray, counts: np.ndarray, size: int) -> pa.RecordBatch:
-        """Phrases by their first token, as rows of language, phrase and count."""
-        words = [self.words.take(pa.array(self.ids[first + i])) for i in range(size)]
-        phrases = pc.binary_slice(pc.binary_join_element_wise(*words, b""), 0, -1)  # without the last space
-        return pa.RecordBatch.from_arrays([self.langs.take(pa.array(self.of_lang[first])), phrases, pa.array(counts)], ["lang", "phrase", "n"])
+    def rows(self, first: np.ndarray, counts: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+        """Phrases by their first token, as rows of language, phrase and count.
+
+        The texts of all phrases together are many times the block's, so they are made batch by batch.
+        """
+        for at in range(0, len(first), BATCH_ROWS):
+            own = first[at : at + BATCH_ROWS]
+            words = [self.words.take(pa.array(self.ids[own + i])) for i in range(size)]
+            phrases = pc.binary_slice(pc.binary_join_element_wise(*words, b""), 0, -1)  # without the last space
+            columns = [self.langs.take(pa.array(self.of_lang[own])), phrases, pa.array(counts[at : at + BATCH_ROWS])]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
 
 def _cells(rows: pa.RecordBatch) -> np.ndarray:
@@ -181,9 +188,9 @@ def _counted(chunks: DataFrame, sizes: range, frequent: dict[int, np.ndarray]) -
                 numbers, first, counts = block.level(numbers, size)
                 if size in sizes:
                     own = counts > 0
-                    yield block.rows(first[own], counts[own], size)
+                    yield from block.rows(first[own], counts[own], size)
                 if size in frequent:
-                    cells = _cells(block.rows(first, counts, size))
+                    cells = np.concatenate([np.zeros(0, np.int64), *map(_cells, block.rows(first, counts, size))])
                     fits = (frequent[size][cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 > 0
                     allowed, known = np.append(fits, False)[numbers], size
                     numbers = np.where(allowed, numbers, -1)

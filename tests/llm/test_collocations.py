@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 
 from landfall.llm import collocations
@@ -61,3 +62,13 @@ def test_scores_stay_exact_beyond_64_bits(spark):
     rows = [("x", "a", huge), ("x", "b", huge - 1), ("x", "a b", huge - 7)]
     (row,) = collocations.scored(spark.createDataFrame(rows, "lang string, phrase string, n long")).collect()
     assert (row.l, row.r, row.score) == (huge, huge - 1, 2_000_000 * (huge - 7) // (2 * huge - 1))
+
+
+def test_phrases_are_written_in_small_batches():
+    names = [b"w%d" % i for i in range(collocations.BATCH_ROWS * 2 + 10)]
+    block = collocations._Block(["x"], [b" ".join([*names, *[b"."] * collocations.TRIGGER])], np.array([7]))
+    _, first, counts = block.level(None, 1)
+    batches = list(block.rows(first, counts, 1))
+    assert len(batches) == 3 and max(b.num_rows for b in batches) == collocations.BATCH_ROWS
+    assert {p for b in batches for p in b.column(1).to_pylist()} == set(names)
+    assert all(n == 7 for b in batches for n in b.column(2).to_pylist())
