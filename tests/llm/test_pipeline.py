@@ -6,8 +6,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as corpus
+from landfall.llm import rows
+from landfall.storage import write_table
 
 SCHEMA = "doc_id long, text string, source string, lang string, score string, finish string, row string, taken string"
 
@@ -52,3 +55,20 @@ def test_stages_keep_an_empty_table_empty(spark, docs):
     for _, stage in corpus.STAGES[:-1]:
         table = stage(spark, docs.limit(0), "")
         assert table.isEmpty() and table.schema == docs.schema
+
+
+def test_rows_of_files_are_numbered_without_a_copy(spark, docs, tmp_path, monkeypatch):
+    docs.repartition(3).write.parquet(str(tmp_path / "docs"))
+    stored = spark.read.parquet(str(tmp_path / "docs"))
+    copies = []
+    monkeypatch.setattr(rows, "write_table", lambda table, path: copies.append(path) or write_table(table, path))
+    for table in (stored, stored.filter("doc_id = 7")):
+        numbered = rows.numbered_rows(table)
+        assert numbered.select("document.*").schema == table.schema
+        found = numbered.collect()
+        assert len({r.row for r in found}) == len(found) == table.count()
+        assert sorted(found) == sorted(numbered.collect())
+    assert not copies
+    # Rows that a query repeats share a place in a file, so they need numbers of their own.
+    found = rows.numbered_rows(stored.withColumn("turn", F.explode(F.array(F.lit(1), F.lit(2))))).collect()
+    assert len(copies) == 1 and len({r.row for r in found}) == len(found) == 2 * stored.count()
