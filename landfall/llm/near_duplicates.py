@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.llm.batches import small_batches
 from landfall.llm.dart_minhash import likeness, mix, normal, occurrences, shingles, signature
 from landfall.storage import run_folder, write_table
 
@@ -257,8 +258,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     Rows that repeat a doc_id are rows of their own; a NULL doc_id is in no class but its own.
     Other columns are ignored, and an empty table stays empty.
     """
-    spark = docs.sparkSession
-    folder = run_folder(spark, "near-duplicates")
+    with small_batches(docs.sparkSession):
+        return _classes(docs, similarity, run_folder(docs.sparkSession, "near-duplicates"))
+
+
+def _classes(docs: DataFrame, similarity: float, folder: str) -> DataFrame:
+    """The classes as ``near_duplicate_classes`` returns them; all Python steps are stored under ``folder``."""
     signed = write_table(_signed(docs), f"{folder}/signatures")
     texts = signed.groupBy("content").agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"), F.first("signature").alias("signature")).filter("doc is not null")
     texts = write_table(texts, f"{folder}/texts")

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,17 @@ def test_near_duplicates(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == origin
 
 
+def test_near_duplicates_read_long_texts_in_small_batches(spark):
+    def number(batches):
+        for n, batch in enumerate(batches):
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([str(n)] * batch.num_rows)], ["doc_id", "text"])
+
+    wide = spark.range(0, 3000, 1, 1).select("id", F.repeat(F.lit("x"), 10_000).alias("text"))
+    docs = wide.mapInArrow(number, "doc_id long, text string")  # texts are equal within a batch
+    assert near_duplicates.near_duplicate_classes(docs).agg(F.max("class_size")).first()[0] < 500
+    assert docs.groupBy("text").count().count() == 1
+
+
 def test_near_duplicates_within_a_template(spark):
     rng = random.Random(5)
     template, rows = _words(rng, 150), []
