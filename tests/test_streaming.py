@@ -75,6 +75,22 @@ def test_pending_rows_and_idle_merge(spark, tmp_path):
     assert lp.enhanced_table(spark, p).count() == before == 1
 
 
+def test_load_keeps_each_log_file_together(spark, tmp_path):
+    # Made-up log files of ten records each.
+    record = '{"datetime_iso8601":"2025-01-06 10:00:00","ip_address":"1.0.0.5","user_event":"login","user_login":"ana"}'
+    names = {f"day/logs_{i}.json" for i in range(12)}
+    (tmp_path / "landing" / "day").mkdir(parents=True)
+    for name in names:
+        (tmp_path / "landing" / name).write_text(f"{record}\n" * 9 + "broken\n")
+    p = lp.Pipeline(str(tmp_path / "pipe"))
+    lp.start_ingest(spark, str(tmp_path / "landing"), p).awaitTermination()
+    raw = spark.read.parquet(p.raw).select("log_file_name", "log_file_row_id", F.col("_metadata.file_path").alias("part"))
+    raw = raw.groupBy("log_file_name").agg(F.countDistinct("part"), F.countDistinct("log_file_row_id"), F.count("*"))
+    assert {tuple(r) for r in raw.collect()} == {(name, 1, 9, 9) for name in names}
+    assert spark.read.parquet(p.quarantine).count() == 12
+    assert sorted(r.log_file_name for r in spark.read.parquet(p.loaded_files).collect()) == sorted(names)
+
+
 def test_materialized_refresh_cycle(spark, tmp_path):
     import shutil
 
