@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +92,21 @@ def test_load_keeps_each_log_file_together(spark, tmp_path):
     assert sorted(r.log_file_name for r in spark.read.parquet(p.loaded_files).collect()) == sorted(names)
 
 
+def test_refreshed_buckets_hold_one_file(spark, tmp_path):
+    p = lp.Pipeline(str(tmp_path / "pipe"))
+    rows = [("f", i, f"2025-01-{6 + i % 9:02} {i % 24:02}:{i % 60:02}:00", "login", f"gamer {i % 7}", "1.0.0.5") for i in range(300)]
+    tasks_merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(tasks_merge)
+    spark.conf.set(tasks_merge, "false")  # large batches keep several tasks
+    try:
+        lp.merge_batch(_raw(spark, rows, 0), 0, p, _ranges(spark), keep_sessions=True)
+    finally:
+        spark.conf.set(tasks_merge, before)
+    for table in (p.sessions, p.heatgrid):
+        files = [len(list(bucket.glob("*.parquet"))) for bucket in Path(table).glob("gamer_bucket=*")]
+        assert files and set(files) == {1}
+
+
 def test_materialized_refresh_cycle(spark, tmp_path):
     import shutil
 
